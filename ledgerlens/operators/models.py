@@ -21,6 +21,22 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.evaluate import area_under_roc
 
 
+# Rows per partition of a persisted training set: iterative fits run one job per
+# iteration, and each job pays a fixed cost per partition.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def training_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Persist a training set in as many partitions as its size needs (one per
+    ``ROWS_PER_TRAINING_PARTITION`` rows, at least one, at most the cluster's default
+    parallelism times four), so per-iteration jobs stay cheap on small sets and wide
+    on large ones."""
+    n = df.count() if rows is None else rows
+    parallel = df.sparkSession.sparkContext.defaultParallelism * 4
+    parts = max(1, min(parallel, -(-n // ROWS_PER_TRAINING_PARTITION)))
+    return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_forest(train: DataFrame, trees: int = 100, depth: int = 16, seed: int = 42,
                features: str = "features", label: str = "label"):
     """The headline classifier: a random forest."""
@@ -101,8 +117,8 @@ def validation_auc(model, valid: DataFrame, label: str = "label") -> float | Non
 def fit_candidates(fit, candidates: Sequence, train: DataFrame, valid: DataFrame, parallelism: int = 4) -> list[tuple]:
     """Fit each candidate on ``train`` and measure its validation AUC; candidates run
     concurrently (each fit is itself a distributed job)."""
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_layout(train)
+    valid = training_layout(valid)
     try:
         def one(c):
             model = fit(train, c)

@@ -17,18 +17,16 @@ def missing_profile(df: DataFrame) -> DataFrame:
     a single aggregate of conditional counts, unpivoted to one row per column."""
     types = field_types(df)
     names = list(types)
-    aliases = [f"c{i}" for i in range(len(names))]
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(is_missing(n, t)).alias(a) for (n, t), a in zip(types.items(), aliases)],
-    )
-    long = counts.unpivot(["_rows"], aliases, "_alias", "missing")
-    lookup = F.create_map(*[x for a, n in zip(aliases, names) for x in (F.lit(a), F.lit(n))])
-    return long.select(
-        lookup[F.col("_alias")].alias("column_name"),
-        F.col("missing").cast("bigint").alias("missing"),
-        (F.col("missing") / F.col("_rows")).alias("missing_share"),
-    )
+
+    def missing(n: str) -> str:
+        q = _quote(n)
+        return f"({q} IS NULL OR isnan({q}))" if isinstance(types[n], FLOATING) else f"{q} IS NULL"
+
+    counts = df.selectExpr("count(1) AS _rows", *[f"count_if({missing(n)}) AS c{i}" for i, n in enumerate(names)])
+    pairs = ", ".join(f"{_literal(n)}, c{i}" for i, n in enumerate(names))
+    return counts.selectExpr(
+        f"stack({len(names)}, {pairs}) AS (column_name, missing)", "_rows"
+    ).selectExpr("column_name", "CAST(missing AS BIGINT) AS missing", "missing / _rows AS missing_share")
 
 
 def sparse_column_decision(df: DataFrame, max_missing: float = 0.4) -> DataFrame:
@@ -52,15 +50,30 @@ def kept_columns(decision: DataFrame) -> list[str]:
     return [r["column_name"] for r in decision.where("kept").select("column_name").collect()]
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _as_double(name: str, data_type) -> str:
+    """SQL text of a column as a double with NaN read as NULL."""
+    if isinstance(data_type, FLOATING):
+        return f"nanvl(CAST({_quote(name)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+    return f"CAST({_quote(name)} AS DOUBLE)"
+
+
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) for every present value of the given columns, as doubles."""
+    """(column_name, value) for every present value of the given columns, as doubles.
+
+    One ``stack`` generator turns the wide row into (name, value) pairs; NaN is read
+    as NULL and NULLs are dropped.  Written as one SQL expression, the plan stays
+    small however many columns a statement extract has."""
     types = field_types(df)
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.when(~is_missing(c, types[c]), F.col(f"`{c}`").cast("double")).alias("value"))
-        for c in columns
-    ]))
-    return df.select(pairs.alias("p")).select("p.column_name", "p.value").where(F.col("value").isNotNull())
+    pairs = ", ".join(f"{_literal(c)}, {_as_double(c, types[c])}" for c in columns)
+    return df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)").where("value IS NOT NULL")
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:

@@ -27,14 +27,18 @@ from ledgerlens.sources.readers import read_csv
 from ledgerlens.sources.writers import write_metrics
 
 
-def scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel with the rule's ``score`` and its ``prediction`` at 0.2."""
-    p = inputs.panel(spark, data_dir)
-    return p.withColumn("score", receivables_ratio_score()).withColumn(
+def score_rule(panel: DataFrame) -> DataFrame:
+    """Add the rule's ``score`` and its ``prediction`` at 0.2."""
+    return panel.withColumn("score", receivables_ratio_score()).withColumn(
         "prediction", predict_at("score", RECEIVABLES_THRESHOLD)
     )
 
 
+def scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lazily built panel with the rule's score and prediction."""
+    return score_rule(inputs.panel(spark, data_dir))
+
+
 def confusion_metrics_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy and per-class precision and recall per industry code."""
     return confusion_metrics(scored_panel(spark, data_dir), by=["sic"])
@@ -149,7 +153,7 @@ SELECT threshold, f1 FROM ({_CURVE_SQL}) c WHERE f1 IS NOT NULL ORDER BY f1 DESC
 
 
 def _rescored(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = scored_panel(spark, data_dir)
+    scored = score_rule(inputs.written_panel(spark, data_dir))
     best = best_threshold(f1_by_threshold(scored))
     return apply_threshold(scored.drop("prediction"), best, "score", "prediction")
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.integrate import build_panel, merge_enforcement
-from ledgerlens.sources.readers import read_table
+from ledgerlens.session import run_folder
+from ledgerlens.sources.readers import read_parquet, read_table
+from ledgerlens.sources.writers import write_parquet
 
 # Columns every statement-level result shows first, in extract order.
 STATEMENT_SHOWN = [
@@ -48,3 +50,14 @@ def enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled panel over every statement row, built lazily."""
     return build_panel(statements(spark, data_dir), enforcement(spark, data_dir), estimates(spark, data_dir))
+
+
+def written_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel written once below the shared work folder and read back.
+
+    Jobs that read the panel several times (sampling, fitting, scoring) read the
+    written table instead of repeating the joins, and a lost executor recomputes from
+    the table rather than from the raw inputs."""
+    path = f"{run_folder(spark, 'panel')}/panel"
+    write_parquet(panel(spark, data_dir), path)
+    return read_parquet(spark, path)

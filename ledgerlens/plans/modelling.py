@@ -9,14 +9,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.hashing import unit_hash
 from ledgerlens.operators.evaluate import best_threshold, confusion_metrics, f1_by_threshold
 from ledgerlens.operators.features import assemble, feature_columns
-from ledgerlens.operators.models import fit_candidates, fit_forest, fit_logistic, positive_probability, score
+from ledgerlens.operators.models import (
+    fit_candidates,
+    fit_forest,
+    fit_logistic,
+    positive_probability,
+    score,
+    training_layout,
+)
 from ledgerlens.operators.sampling import balanced_sample, split_by_key
 from ledgerlens.plans import inputs
 from ledgerlens.session import run_folder
@@ -50,7 +56,7 @@ def holdout(panel: DataFrame, label: str = "label", exclude: tuple[str, ...] = (
     split = split_by_key(panel, "gvkey", 0.3, SEED)
     train = balanced_sample(split.where(F.col("split") == "train").drop("split"), label, SEED)
     test = split.where(F.col("split") == "test").drop("split")
-    train_v = assemble(train, feats).persist(StorageLevel.MEMORY_AND_DISK)
+    train_v = training_layout(assemble(train, feats))
     test_v = assemble(test, feats)
     return Holdout(train_v, test_v, feats)
 
@@ -63,7 +69,7 @@ def validation_split(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _panel_holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    return holdout(inputs.panel(spark, data_dir))
+    return holdout(inputs.written_panel(spark, data_dir))
 
 
 def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +192,7 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def misstatement_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every statement with the headline forest (trained as in the holdout job):
     the model is saved and the scores are written as a Parquet table."""
-    panel = inputs.panel(spark, data_dir)
+    panel = inputs.written_panel(spark, data_dir)
     h = holdout(panel)
     try:
         model = fit_forest(h.train, FOREST_TREES, FOREST_DEPTH, FOREST_SEED)

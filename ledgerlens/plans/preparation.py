@@ -165,7 +165,7 @@ UNEXPLAINED_RESTATEMENT_LABEL_SQL = (
 
 def balanced_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every misstated panel row and as many others, chosen by a seeded hash of the row."""
-    p = inputs.panel(spark, data_dir)
+    p = inputs.written_panel(spark, data_dir)
     return balanced_sample(p, "label", SEED).select(*inputs.ROW_ID, "label")
 
 

@@ -4,7 +4,6 @@ silhouettes, regressions and neural classifiers."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,15 @@ from ledgerlens.functions.columns import is_missing
 from ledgerlens.functions.labels import label_from_restatement, label_unexplained_restatement
 from ledgerlens.operators.evaluate import confusion_metrics, regression_metrics, silhouette
 from ledgerlens.operators.features import assemble, feature_columns, item_array, l1_normalize
-from ledgerlens.operators.models import fit_kmeans, fit_linear, fit_logistic, fit_mlp, fit_pca, fit_scaler
+from ledgerlens.operators.models import (
+    fit_kmeans,
+    fit_linear,
+    fit_logistic,
+    fit_mlp,
+    fit_pca,
+    fit_scaler,
+    training_layout,
+)
 from ledgerlens.operators.profile import complete_column_decision, kept_columns
 from ledgerlens.operators.sampling import class_weights, split_by_key, split_rows_by_key
 from ledgerlens.plans import inputs
@@ -38,7 +45,7 @@ def _weighted_industry_model(statements: DataFrame, label, exclude: tuple[str, .
     feats = feature_columns(rows, exclude)
     split = split_by_key(rows, "gvkey", 0.3, SEED)
     train = class_weights(split.where(F.col("split") == "train"), "label", "weight")
-    cached = assemble(train, feats).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = training_layout(assemble(train, feats))
     train, test = cached, assemble(split.where(F.col("split") == "test"), feats)
     try:
         features = "features"
@@ -70,7 +77,7 @@ def industry_pca_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _software_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.panel(spark, data_dir).where(F.col("sic") == SOFTWARE_SIC)
+    return inputs.written_panel(spark, data_dir).where(F.col("sic") == SOFTWARE_SIC)
 
 
 def principal_components(df: DataFrame, items: list[str], k: int):
@@ -124,7 +131,7 @@ def _clustered(rows: DataFrame) -> DataFrame:
     """L1-normalised item vectors split into two k-means clusters (seed 0)."""
     feats = feature_columns(rows, ("rea",))
     normed = l1_normalize(rows.withColumn("_items", item_array(feats)), "_items", "norm").drop("_items")
-    vec = normed.withColumn("features", array_to_vector("norm")).persist(StorageLevel.MEMORY_AND_DISK)
+    vec = training_layout(normed.withColumn("features", array_to_vector("norm")))
     try:
         model = fit_kmeans(vec, 2, 0)
     finally:
@@ -176,7 +183,7 @@ def restatement_amount_regression(spark: SparkSession, data_dir: str) -> DataFra
     else:
         rows = rows.withColumn("features", array_to_vector(F.array(F.lit(0.0))))
     train, test = split_rows_by_key(rows, "gvkey", [0.6, 0.4], 12)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_layout(train)
     try:
         model = fit_linear(train, reg=0.3, elastic_net=0.8, max_iter=10)
         train_rows = train.count()
@@ -204,7 +211,8 @@ def _regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ols(spark: SparkSession, data_dir: str):
     rows = _regression_rows(spark, data_dir)
     vec = rows.withColumn("features", array_to_vector(F.array(*[F.col(c) for c in REGRESSION_ITEMS]))) \
-        .withColumn("label", F.col("rea")).persist(StorageLevel.MEMORY_AND_DISK)
+        .withColumn("label", F.col("rea"))
+    vec = training_layout(vec)
     try:
         model = fit_linear(vec, reg=0.0, solver="normal")
     finally:
@@ -244,7 +252,7 @@ def restatement_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = feature_columns(s, ("rea",))
     rows = assemble(s, feats)
     train, test = split_rows_by_key(rows, "gvkey", [0.6, 0.4], 1234)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_layout(train)
     try:
         scaler = fit_scaler(train, "features", "scaled")
         model = fit_mlp(scaler.transform(train), [len(feats), 18, 2], 100, 128, 1234, features="scaled")
@@ -263,7 +271,7 @@ def embedding_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("label").cast("double").alias("label"),
     )
     train, test = split_rows_by_key(rows, "vec_id", [0.6, 0.4], 1234)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_layout(train)
     try:
         model = fit_mlp(train, [64, 5, 4, 10], 100, 128, 1234)
         train_rows = train.count()
