@@ -58,6 +58,9 @@ def holdout(panel: DataFrame, label: str = "label", exclude: tuple[str, ...] = (
     test = split.where(F.col("split") == "test").drop("split")
     train_v = training_layout(assemble(train, feats))
     test_v = assemble(test, feats)
+    if train_v.where(F.col(label) == 1.0).limit(1).count() == 0:
+        train_v.unpersist()
+        raise ValueError("no training firm has a misstated statement; a classifier cannot be trained")
     return Holdout(train_v, test_v, feats)
 
 
@@ -99,6 +102,9 @@ def tune_logistic(train: DataFrame) -> tuple[list[tuple[float, float | None]], f
     results = fit_candidates(lambda t, reg: fit_logistic(t, reg), LOGISTIC_GRID, fit_part, valid)
     table = [(reg, auc) for reg, auc, _ in results]
     best_reg, _, best_model = max(results, key=lambda r: (-1.0 if r[1] is None else r[1], r[0]))
+    if best_model is None:
+        # Nothing to validate on: every threshold ties, and ties go to the highest.
+        return table, best_reg, max(THRESHOLD_GRID)
     probs = positive_probability(best_model.transform(valid)).select("label", "probability")
     f1s = probs.agg(*[
         F.struct(

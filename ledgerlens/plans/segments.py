@@ -47,6 +47,11 @@ def _weighted_industry_model(statements: DataFrame, label, exclude: tuple[str, .
     train = class_weights(split.where(F.col("split") == "train"), "label", "weight")
     cached = training_layout(assemble(train, feats))
     train, test = cached, assemble(split.where(F.col("split") == "test"), feats)
+    if cached.limit(1).count() == 0:
+        # An industry without training rows has no model; its test rows (if any) are
+        # reported unscored, so every count is 0.
+        cached.unpersist()
+        return _confusion(test.withColumn("prediction", F.lit(None).cast("double")), name)
     try:
         features = "features"
         if pca_k:
@@ -85,6 +90,8 @@ def principal_components(df: DataFrame, items: list[str], k: int):
     the driver) and return (components as lists ordered by eigenvalue, variance shares).
     Each component is signed so that its element of largest magnitude is positive."""
     vec = df.select(array_to_vector(item_array(items)).alias("features"))
+    if vec.limit(1).count() == 0:
+        return [], []
     model = fit_pca(vec, k)
     pc = model.pc.toArray()
     comps = []
@@ -103,6 +110,8 @@ def _dot(values, weights) -> F.Column:
 
 def _projected(rows: DataFrame) -> DataFrame:
     comps, _ = principal_components(rows, PCA_ITEMS, 2)
+    if not comps:
+        return rows.withColumn("pc1", F.lit(None).cast("double")).withColumn("pc2", F.lit(None).cast("double"))
     vec = item_array(PCA_ITEMS)
     return rows.withColumn("pc1", _dot(vec, comps[0])).withColumn("pc2", _dot(vec, comps[1]))
 
@@ -132,6 +141,9 @@ def _clustered(rows: DataFrame) -> DataFrame:
     feats = feature_columns(rows, ("rea",))
     normed = l1_normalize(rows.withColumn("_items", item_array(feats)), "_items", "norm").drop("_items")
     vec = training_layout(normed.withColumn("features", array_to_vector("norm")))
+    if vec.limit(1).count() == 0:
+        vec.unpersist()
+        return normed.withColumn("cluster", F.lit(None).cast("int"))
     try:
         model = fit_kmeans(vec, 2, 0)
     finally:
@@ -156,7 +168,7 @@ def software_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
     coordinates and the clustering's silhouette, written as Parquet, ready to plot."""
     rows = _software_panel(spark, data_dir)
     clustered = _projected(_clustered(rows))
-    sil = silhouette(clustered, "norm", "cluster").first()["silhouette"]
+    sil = silhouette(clustered.where(F.col("cluster").isNotNull()), "norm", "cluster").first()["silhouette"]
     out = clustered.select(
         *inputs.ROW_ID, "label",
         F.when(F.col("label") == 1.0, "misstated").otherwise("not misstated").alias("label_name"),
