@@ -73,11 +73,6 @@ def class_metrics(scored: DataFrame, label: str = "label", prediction: str = "pr
     )
 
 
-def _with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row (broadcast join on a constant key)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def score_counts(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Positives and negatives per distinct score (the sufficient statistic of every
     threshold curve).  One row per score, however many rows share it."""
@@ -91,9 +86,11 @@ def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label
     class totals P and N, tpr, fpr and F1 of the positive class."""
     counts = score_counts(scored, score, label)
     running = ordered_running_sums(counts, "threshold", ["pos", "neg"], descending=True)
-    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    curve = _with_totals(running, totals)
-    tp, fp, P, N = F.col("cum_pos"), F.col("cum_neg"), F.col("P"), F.col("N")
+    # Class totals are uncorrelated scalar subqueries: computed once, used as values.
+    P = counts.agg(F.sum("pos")).scalar()
+    N = counts.agg(F.sum("neg")).scalar()
+    curve = running
+    tp, fp = F.col("cum_pos"), F.col("cum_neg")
     return curve.select(
         "threshold",
         tp.cast("bigint").alias("tp"),
@@ -145,9 +142,8 @@ def best_threshold(curve: DataFrame) -> DataFrame:
 def apply_threshold(scored: DataFrame, threshold: DataFrame, score: str = "score", out: str = "prediction") -> DataFrame:
     """Predict again at the threshold of the one-row ``threshold`` table, without refitting:
     a score equal to the threshold is positive.  Rows get 0.0 when there is no threshold."""
-    t = threshold.select(F.col("threshold").alias("_t"))
-    joined = scored.withColumn("_one", F.lit(1)).join(F.broadcast(t.withColumn("_one", F.lit(1))), "_one", "left")
-    return joined.withColumn(out, F.coalesce((F.col(score) >= F.col("_t")).cast("double"), F.lit(0.0))).drop("_one", "_t")
+    t = threshold.agg(F.max("threshold")).scalar()
+    return scored.withColumn(out, F.coalesce((F.col(score) >= t).cast("double"), F.lit(0.0)))
 
 
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -37,13 +37,12 @@ def fill_zero(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 def impute_mean(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), suffix: str = "_imputed") -> DataFrame:
     """Replace missing values (NULL, NaN) by the column mean over the present values,
     as doubles named ``<column><suffix>``; NULL for a column with no present value.
-    The means are one aggregate row, broadcast to every task."""
+    The means are one aggregate, evaluated once as a scalar subquery."""
     present = {c: F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in columns}
-    means = df.agg(*[F.avg(present[c]).alias(f"_mean_{i}") for i, c in enumerate(columns)])
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(means.withColumn("_one", F.lit(1))), "_one")
-    return joined.select(
+    means = df.agg(F.struct(*[F.avg(present[c]).alias(f"m{i}") for i, c in enumerate(columns)])).scalar()
+    return df.select(
         *[F.col(f"`{k}`") for k in keep],
-        *[F.coalesce(present[c], F.col(f"_mean_{i}")).alias(f"{c}{suffix}") for i, c in enumerate(columns)],
+        *[F.coalesce(present[c], means[f"m{i}"]).alias(f"{c}{suffix}") for i, c in enumerate(columns)],
     )
 
 

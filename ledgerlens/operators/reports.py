@@ -23,11 +23,10 @@ def value_counts(df: DataFrame, *keys: str) -> DataFrame:
 
 def case_count_distribution(cases: DataFrame, key: str = "case_id") -> DataFrame:
     """For each number n of rows per case id: case ids with n rows, their share of all
-    case ids and the rows they hold.  The distribution has one row per distinct n, so
-    the share's total is taken over that small table."""
+    case ids and the rows they hold.  The number of case ids is a scalar subquery."""
     per_case = cases.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     dist = per_case.groupBy("n").agg(F.count(F.lit(1)).alias("num_of_firms"))
-    total = F.sum("num_of_firms").over(Window.partitionBy())
+    total = per_case.agg(F.count(F.lit(1))).scalar()
     return dist.select(
         F.col("n").cast("bigint").alias("num_aaer_per_firm"),
         F.col("num_of_firms").cast("bigint").alias("num_of_firms"),

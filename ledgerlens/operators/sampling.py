@@ -35,11 +35,12 @@ def split_rows_by_key(df: DataFrame, key: str | Sequence[str], weights: Sequence
 
 def class_weights(df: DataFrame, label: str = "label", out: str = "weight") -> DataFrame:
     """With N rows and P positives, a positive weighs (N-P)/N and any other row P/N, so
-    both classes carry the same total weight.  The one-row totals are broadcast."""
-    totals = df.agg(F.count(F.lit(1)).alias("_N"), F.count_if(F.col(label) == 1.0).alias("_P"))
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-    w = F.when(F.col(label) == 1.0, (F.col("_N") - F.col("_P")) / F.col("_N")).otherwise(F.col("_P") / F.col("_N"))
-    return joined.withColumn(out, w.cast("double")).drop("_one", "_N", "_P")
+    both classes carry the same total weight.  The totals are scalar subqueries,
+    computed once."""
+    n = df.agg(F.count(F.lit(1))).scalar()
+    p = df.agg(F.count_if(F.col(label) == 1.0)).scalar()
+    w = F.when(F.col(label) == 1.0, (n - p) / n).otherwise(p / n)
+    return df.withColumn(out, w.cast("double"))
 
 
 def smallest_by_hash(df: DataFrame, n: int, seed: int, columns: Sequence[str] | None = None) -> DataFrame:
