@@ -209,3 +209,34 @@ def silhouette(df: DataFrame, features: str, cluster: str) -> DataFrame:
     m = F.greatest(a, b)
     s = F.when((own_n <= 1) | (m == 0), F.lit(0.0)).otherwise((b - a) / m)
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(s).alias("silhouette"))
+
+
+def mark_correct(scored: DataFrame, label: str = "label", prediction: str = "prediction", out: str = "correct") -> DataFrame:
+    """Flag rows whose prediction equals the label."""
+    return scored.withColumn(out, F.col(label) == F.col(prediction))
+
+
+def multiclass_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Overall accuracy and support-weighted precision, recall and F1 over all classes,
+    from one (label, prediction) count table."""
+    pairs = scored.groupBy(F.col(label).alias("l"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    per_label = pairs.groupBy(F.col("l").alias("c")).agg(
+        F.sum("n").alias("support"), F.sum(F.when(F.col("l") == F.col("p"), F.col("n")).otherwise(0)).alias("hits")
+    )
+    per_pred = pairs.groupBy(F.col("p").alias("c")).agg(F.sum("n").alias("predicted"))
+    per_class = per_label.join(per_pred, "c", "full").select(
+        "c",
+        F.coalesce("support", F.lit(0)).alias("support"),
+        F.coalesce("hits", F.lit(0)).alias("hits"),
+        F.coalesce("predicted", F.lit(0)).alias("predicted"),
+    ).withColumn("precision", _ratio(F.col("hits"), F.col("predicted"))).withColumn(
+        "recall", _ratio(F.col("hits"), F.col("support"))
+    ).withColumn(
+        "f1", _ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
+    )
+    return per_class.agg(
+        _ratio(F.sum("hits"), F.sum("support")).alias("accuracy"),
+        _ratio(F.sum(F.col("support") * F.coalesce("precision", F.lit(0.0))), F.sum("support")).alias("weighted_precision"),
+        _ratio(F.sum(F.col("support") * F.coalesce("recall", F.lit(0.0))), F.sum("support")).alias("weighted_recall"),
+        _ratio(F.sum(F.col("support") * F.coalesce("f1", F.lit(0.0))), F.sum("support")).alias("weighted_f1"),
+    )
