@@ -26,15 +26,23 @@ from ledgerlens.operators.evaluate import area_under_roc
 ROWS_PER_TRAINING_PARTITION = 200_000
 
 
-def training_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
+def training_layout(df: DataFrame) -> DataFrame:
     """Persist a training set in as many partitions as its size needs (one per
-    ``ROWS_PER_TRAINING_PARTITION`` rows, at least one, at most the cluster's default
-    parallelism times four), so per-iteration jobs stay cheap on small sets and wide
-    on large ones."""
-    n = df.count() if rows is None else rows
-    parallel = df.sparkSession.sparkContext.defaultParallelism * 4
-    parts = max(1, min(parallel, -(-n // ROWS_PER_TRAINING_PARTITION)))
-    return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    ``ROWS_PER_TRAINING_PARTITION`` rows, at least one), so per-iteration jobs stay
+    cheap on small sets and wide on large ones.
+
+    The set is computed once: persisted and counted (which fills the cache); when fewer
+    partitions suffice, the cached partitions are coalesced without a shuffle into a
+    second cache and the first is released.  Unpersist the returned frame when done."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+    if parts >= cached.rdd.getNumPartitions():
+        return cached
+    narrow = cached.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow.count()
+    cached.unpersist()
+    return narrow
 
 
 def fit_forest(train: DataFrame, trees: int = 100, depth: int = 16, seed: int = 42,

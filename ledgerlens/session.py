@@ -20,6 +20,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Statement extracts are wide (153 columns); above this many fields Spark turns
+        # off whole-stage code generation and vectorised Parquet reads.
+        .config("spark.sql.codegen.maxFields", "1000")
     )
     return builder.getOrCreate()
 
