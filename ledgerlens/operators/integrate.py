@@ -96,14 +96,20 @@ def attach_enforcement(statements: DataFrame, enforcement: DataFrame, label: str
 def attach_consensus(statements: DataFrame, consensus: DataFrame) -> DataFrame:
     """Left join of the consensus on ticker and fiscal year; adds ``eps_avg_ibes``.
 
-    The consensus has one row per key, so the join never multiplies statements.  It is
-    left to adaptive execution: broadcast when the aggregated side proves small at run
-    time, a sort-merge join with skew splitting otherwise."""
+    The consensus has one row per key, so the join never multiplies statements.  Rows
+    without a ticker or a year can never match; they bypass the join instead of piling
+    into the single partition NULL keys hash to.  The join itself is left to adaptive
+    execution: broadcast when the aggregated side proves small at run time, a sort-merge
+    join with skew splitting otherwise."""
     c = consensus.select(
         F.col("oftic").alias("_c_tic"), F.col("fiscal_year").alias("_c_year"), "eps_avg_ibes"
     )
-    cond = (statements["tic"] == c["_c_tic"]) & (statements["fyear"] == c["_c_year"])
-    return statements.join(c, cond, "left").drop("_c_tic", "_c_year")
+    has_key = F.col("tic").isNotNull() & F.col("fyear").isNotNull()
+    keyed = statements.where(has_key)
+    cond = (keyed["tic"] == c["_c_tic"]) & (keyed["fyear"] == c["_c_year"])
+    matched = keyed.join(c, cond, "left").drop("_c_tic", "_c_year")
+    unmatched = statements.where(~has_key).withColumn("eps_avg_ibes", F.lit(None).cast("double"))
+    return matched.unionByName(unmatched)
 
 
 def build_panel(statements: DataFrame, enforcement: DataFrame, estimates: DataFrame) -> DataFrame:
