@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.evaluate import area_under_roc
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 
 # Rows per partition of a persisted training set: iterative fits run one job per
@@ -116,13 +116,20 @@ def score(model, df: DataFrame, keep: Sequence[str], threshold: float | None = N
 
 
 def validation_auc(model, valid: DataFrame, label: str = "label") -> float | None:
-    """Exact area under ROC of the model's positive probability on ``valid``."""
-    scored = positive_probability(model.transform(valid)).select(F.col(label).alias("label"), F.col("probability").alias("score"))
-    row = area_under_roc(scored).first()
-    return None if row is None else row["auc"]
+    """Exact area under ROC of the model's positive probability on ``valid``
+    (``BinaryClassificationEvaluator`` without binning: one curve point per distinct
+    score, ties counting one half).  ``None`` when a class is missing."""
+    scored = model.transform(valid)
+    classes = scored.agg(F.countDistinct(label).alias("k")).first()["k"]
+    if classes < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol=label, metricName="areaUnderROC", numBins=0
+    )
+    return float(evaluator.evaluate(scored))
 
 
-def fit_candidates(fit, candidates: Sequence, train: DataFrame, valid: DataFrame, parallelism: int = 4) -> list[tuple]:
+def fit_candidates(fit, candidates: Sequence, train: DataFrame, valid: DataFrame, parallelism: int = 8) -> list[tuple]:
     """Fit each candidate on ``train`` and measure its validation AUC; candidates run
     concurrently (each fit is itself a distributed job)."""
     train = training_layout(train)
