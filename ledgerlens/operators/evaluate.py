@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordered import ordered_running_sums
+from ledgerlens.session import cut_lineage
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -84,8 +85,8 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label")
 def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Per distinct score t (rows with score >= t predicted positive): tp, fp, fn, the
     class totals P and N, tpr, fpr and F1 of the positive class."""
-    counts = score_counts(scored, score, label)
-    running = ordered_running_sums(counts, "threshold", ["pos", "neg"], descending=True)
+    counts = cut_lineage(score_counts(scored, score, label))
+    running = ordered_running_sums(counts, "threshold", ["pos", "neg"], descending=True, materialize=False)
     # Class totals are uncorrelated scalar subqueries: computed once, used as values.
     P = counts.agg(F.sum("pos")).scalar()
     N = counts.agg(F.sum("neg")).scalar()

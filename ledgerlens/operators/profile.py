@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import FLOATING, field_types, is_missing, numeric_columns
+from ledgerlens.functions.columns import FLOATING, field_types, numeric_columns
 from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.operators.ordered import ordered_running_sums
+from ledgerlens.session import cut_lineage
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
@@ -85,8 +86,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     (column_name, p, value).
     """
     long = _long_values(df, columns)
-    distinct = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = ordered_running_sums(distinct, "value", ["cnt"], ["column_name"], max_groups=len(columns))
+    distinct = cut_lineage(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    ranked = ordered_running_sums(distinct, "value", ["cnt"], ["column_name"], max_groups=len(columns), materialize=False)
     n = distinct.groupBy("column_name").agg(F.sum("cnt").alias("n"))
     targets = n.select(
         "column_name",

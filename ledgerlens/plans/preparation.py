@@ -4,13 +4,12 @@ vectors, labels, weights, balancing and splitting."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import label_from_restatement, label_unexplained_restatement
 from ledgerlens.operators.features import feature_columns, fill_zero, impute_mean, item_array, l1_normalize, one_hot
 from ledgerlens.operators.sampling import balanced_sample, class_weights, split_by_key
 from ledgerlens.plans import inputs
-from ledgerlens.plans.sql import PANEL_SQL, column_list
+from ledgerlens.plans.sql import PANEL_SQL
 from ledgerlens.session import run_folder
 from ledgerlens.sources.schemas import FIRM_STATEMENTS, STATEMENT_ITEMS
 from ledgerlens.sources.writers import write_parquet

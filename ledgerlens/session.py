@@ -49,3 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the shared root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Compute ``df`` once and return it read back from a reliable checkpoint in the
+    shared checkpoint folder.
+
+    Used where one small intermediate (per-score counts, per-value multiplicities)
+    feeds several branches of a plan: every branch then reads the checkpoint instead
+    of re-deriving it from the inputs, and a lost executor recovers from the files."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
