@@ -87,11 +87,10 @@ def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label
     class totals P and N, tpr, fpr and F1 of the positive class."""
     counts = cut_lineage(score_counts(scored, score, label))
     running = ordered_running_sums(counts, "threshold", ["pos", "neg"], descending=True, materialize=False)
-    # Class totals are uncorrelated scalar subqueries: computed once, used as values.
-    P = counts.agg(F.sum("pos")).scalar()
-    N = counts.agg(F.sum("neg")).scalar()
-    curve = running
-    tp, fp = F.col("cum_pos"), F.col("cum_neg")
+    # Class totals: one uncorrelated scalar subquery, attached once as a column.
+    totals = counts.agg(F.struct(F.sum("pos").alias("P"), F.sum("neg").alias("N"))).scalar()
+    curve = running.withColumn("_totals", totals)
+    tp, fp, P, N = F.col("cum_pos"), F.col("cum_neg"), F.col("_totals.P"), F.col("_totals.N")
     return curve.select(
         "threshold",
         tp.cast("bigint").alias("tp"),

@@ -40,9 +40,11 @@ def impute_mean(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
     The means are one aggregate, evaluated once as a scalar subquery."""
     present = {c: F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in columns}
     means = df.agg(F.struct(*[F.avg(present[c]).alias(f"m{i}") for i, c in enumerate(columns)])).scalar()
-    return df.select(
+    # The subquery is attached once; its fields are then ordinary column reads.
+    with_means = df.withColumn("_means", means)
+    return with_means.select(
         *[F.col(f"`{k}`") for k in keep],
-        *[F.coalesce(present[c], means[f"m{i}"]).alias(f"{c}{suffix}") for i, c in enumerate(columns)],
+        *[F.coalesce(present[c], F.col(f"_means.m{i}")).alias(f"{c}{suffix}") for i, c in enumerate(columns)],
     )
 
 

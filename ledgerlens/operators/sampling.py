@@ -37,10 +37,11 @@ def class_weights(df: DataFrame, label: str = "label", out: str = "weight") -> D
     """With N rows and P positives, a positive weighs (N-P)/N and any other row P/N, so
     both classes carry the same total weight.  The totals are scalar subqueries,
     computed once."""
-    n = df.agg(F.count(F.lit(1))).scalar()
-    p = df.agg(F.count_if(F.col(label) == 1.0)).scalar()
+    totals = df.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1.0).alias("p"))).scalar()
+    with_totals = df.withColumn("_totals", totals)
+    n, p = F.col("_totals.n"), F.col("_totals.p")
     w = F.when(F.col(label) == 1.0, (n - p) / n).otherwise(p / n)
-    return df.withColumn(out, w.cast("double"))
+    return with_totals.withColumn(out, w.cast("double")).drop("_totals")
 
 
 def smallest_by_hash(df: DataFrame, n: int, seed: int, columns: Sequence[str] | None = None) -> DataFrame:

@@ -119,8 +119,9 @@ L1_ROW_NORMALIZATION_SQL = _l1_sql()
 
 
 def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per panel row a weight that gives both label classes the same total weight."""
-    p = inputs.panel(spark, data_dir).select(*inputs.ROW_ID, "label")
+    """Per panel row a weight that gives both label classes the same total weight.
+    The panel is written once: its rows and its class totals both read that table."""
+    p = inputs.written_panel(spark, data_dir).select(*inputs.ROW_ID, "label")
     return class_weights(p, "label", "weight")
 
 
