@@ -49,12 +49,23 @@ class Holdout:
         self.train.unpersist()
 
 
-def holdout(panel: DataFrame, label: str = "label", exclude: tuple[str, ...] = ("rea",)) -> Holdout:
+def holdout(panel: DataFrame, label: str = "label", exclude: tuple[str, ...] = ("rea",),
+            balance: str = "train") -> Holdout:
     """Firm-level 70/30 split; the training side balanced; both sides vectorised.  The
-    training rows are persisted for the iterative fits until :meth:`Holdout.release`."""
+    training rows are persisted for the iterative fits until :meth:`Holdout.release`.
+
+    ``balance="before_split"`` balances the whole panel first, so the test side is
+    balanced too; that reproduces how published accuracy figures for this task were
+    measured, and overstates precision on data with the real class ratio."""
     feats = feature_columns(panel, exclude)
+    if balance == "before_split":
+        panel = balanced_sample(panel, label, SEED)
+    elif balance != "train":
+        raise ValueError(f"balance must be 'train' or 'before_split', not {balance!r}")
     split = split_by_key(panel, "gvkey", 0.3, SEED)
-    train = balanced_sample(split.where(F.col("split") == "train").drop("split"), label, SEED)
+    train = split.where(F.col("split") == "train").drop("split")
+    if balance == "train":
+        train = balanced_sample(train, label, SEED)
     test = split.where(F.col("split") == "test").drop("split")
     train_v = training_layout(assemble(train, feats))
     test_v = assemble(test, feats)

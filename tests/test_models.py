@@ -121,3 +121,14 @@ def test_neural_and_regression_counts(spark, sf001):
     assert emb.train_rows + emb.test_rows == spark.read.parquet(f"{sf001}/embeddings.parquet").count()
     reg = segments.restatement_amount_regression(spark, sf001).first()
     assert 1 <= reg.iterations <= 10 and reg.rmse >= 0 and (reg.r2 is None or reg.r2 <= 1)
+
+
+def test_balancing_before_the_split_balances_the_test_side(spark, sf001):
+    panel = inputs.written_panel(spark, sf001)
+    h = modelling.holdout(panel, balance="before_split")
+    try:
+        counts = {r.label: r["count"] for r in h.test.groupBy("label").count().collect()}
+        total = {r.label: r["count"] for r in panel.groupBy("label").count().collect()}
+        assert sum(counts.values()) <= 2 * total[1.0]
+    finally:
+        h.release()
