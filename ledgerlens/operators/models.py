@@ -135,11 +135,11 @@ def fit_candidates(fit, candidates: Sequence, train: DataFrame, valid: DataFrame
     train = training_layout(train)
     valid = training_layout(valid)
     try:
-        # With no rows to fit on, or none to validate on, no candidate can be judged.
-        judged = train.limit(1).count() > 0 and valid.limit(1).count() > 0
+        # With no rows to fit on, or none to validate on, no candidate can be compared.
+        usable = train.limit(1).count() > 0 and valid.limit(1).count() > 0
 
         def one(c):
-            if not judged:
+            if not usable:
                 return c, None, None
             model = fit(train, c)
             return c, validation_auc(model, valid), model

@@ -55,8 +55,8 @@ def holdout(panel: DataFrame, label: str = "label", exclude: tuple[str, ...] = (
     training rows are persisted for the iterative fits until :meth:`Holdout.release`.
 
     ``balance="before_split"`` balances the whole panel first, so the test side is
-    balanced too; that reproduces how published accuracy figures for this task were
-    measured, and overstates precision on data with the real class ratio."""
+    balanced too.  Accuracy measured that way is comparable with figures reported on
+    balanced test sets, but it overstates precision at the real class ratio."""
     feats = feature_columns(panel, exclude)
     if balance == "before_split":
         panel = balanced_sample(panel, label, SEED)

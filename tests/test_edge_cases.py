@@ -127,7 +127,7 @@ def _expand(tp, fp, fn, tn):
     return [(1.0, 1.0)] * tp + [(0.0, 1.0)] * fp + [(1.0, 0.0)] * fn + [(0.0, 0.0)] * tn
 
 
-def test_published_confusion_matrix_gives_published_ratios(spark):
+def test_known_confusion_matrix_gives_its_ratios(spark):
     df = spark.createDataFrame(_expand(432, 105, 69, 428), "label double, prediction double")
     r = confusion_metrics(df).first()
     assert (round(r.accuracy, 4), round(r.misstatement_precision, 4), round(r.misstatement_recall, 4)) == (0.8317, 0.8045, 0.8623)
