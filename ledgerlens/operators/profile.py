@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import FLOATING, field_types, numeric_columns
 from ledgerlens.operators.joins import broadcast_if_bounded
-from ledgerlens.operators.ordered import ordered_running_sums
+from ledgerlens.operators.ordered import bucket_offsets, bucketize
 from ledgerlens.session import cut_lineage
 
 
@@ -77,18 +77,29 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)").where("value IS NOT NULL")
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+def value_multiplicities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value, cnt): each column's distinct present values with their
+    multiplicities, computed once and checkpointed.  Every exact statistic of a column
+    follows from this table, which is never larger than the present values and much
+    smaller when values repeat."""
+    long = _long_values(df, columns)
+    return cut_lineage(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                    counts: DataFrame | None = None, buckets: int = 64) -> DataFrame:
     """Exact percentiles with linear interpolation between the values at zero-based
     positions floor(p(n-1)) and ceil(p(n-1)) of each column's sorted present values.
 
-    Values are first reduced to (column, value, multiplicity); running counts in value
-    order (bucketed, never a single-task window) locate each target position.  Returns
-    (column_name, p, value).
+    A selection, not a sort: values are reduced to (column, value, multiplicity) and cut
+    into buckets at approximate quantiles; bucket totals (a small table) show which
+    bucket holds each target position, and only the values of those buckets are ranked.
+    Returns (column_name, p, value).
     """
-    long = _long_values(df, columns)
-    distinct = cut_lineage(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    ranked = ordered_running_sums(distinct, "value", ["cnt"], ["column_name"], max_groups=len(columns), materialize=False)
-    n = distinct.groupBy("column_name").agg(F.sum("cnt").alias("n"))
+    distinct = counts if counts is not None else value_multiplicities(df, columns)
+    bucketed = bucketize(distinct, "value", ["column_name"], buckets=buckets, max_groups=len(columns))
+    offsets = bucket_offsets(bucketed, ["cnt"], ["column_name"])
+    n = offsets.groupBy("column_name").agg(F.sum("_tot_cnt").alias("n"))
     targets = n.select(
         "column_name",
         F.explode(F.array(*[
@@ -99,14 +110,18 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         "column_name", "p", "pos", F.floor("pos").cast("bigint").alias("lo"), F.ceil("pos").cast("bigint").alias("hi")
     )
     wanted = targets.select("column_name", F.explode(F.array("lo", "hi")).alias("k")).distinct()
-    per_col = F.broadcast(wanted.groupBy("column_name").agg(F.collect_set("k").alias("ks")))
-    hits = (
-        ranked.join(per_col, "column_name", "inner")
-        .select(
-            "column_name", "value",
-            F.explode(F.filter("ks", lambda k: (k >= F.col("cum_cnt") - F.col("cnt")) & (k < F.col("cum_cnt")))).alias("k"),
-        )
+    # The bucket of each wanted position: both sides are small (columns x buckets).
+    located = wanted.join(offsets, "column_name").where(
+        (F.col("k") >= F.col("_off_cnt")) & (F.col("k") < F.col("_off_cnt") + F.col("_tot_cnt"))
+    ).select("column_name", "_bucket", "k", "_off_cnt")
+    chosen = F.broadcast(located.select("column_name", "_bucket", "_off_cnt").distinct())
+    w = Window.partitionBy("column_name", "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = bucketed.join(chosen, ["column_name", "_bucket"], "inner").select(
+        "column_name", "_bucket", "value", "cnt", (F.col("_off_cnt") + F.sum("cnt").over(w)).alias("cum_cnt")
     )
+    hits = ranked.join(F.broadcast(located.select("column_name", "_bucket", "k")), ["column_name", "_bucket"]).where(
+        (F.col("k") >= F.col("cum_cnt") - F.col("cnt")) & (F.col("k") < F.col("cum_cnt"))
+    ).select("column_name", "k", "value")
     lo = hits.select("column_name", F.col("k").alias("lo"), F.col("value").alias("v_lo"))
     hi = hits.select("column_name", F.col("k").alias("hi"), F.col("value").alias("v_hi"))
     return (
@@ -118,19 +133,33 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     )
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count of present values, mean, sample deviation, min, exact quartiles and max of
-    each numeric column (NULL and NaN are missing)."""
-    columns = list(columns) if columns is not None else numeric_columns(df)
-    long = _long_values(df, columns)
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
+def moments_from_counts(counts: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max per column from
+    (column_name, value, cnt), with the two-pass formula for the deviation."""
+    first = counts.groupBy("column_name").agg(
+        F.sum("cnt").alias("count"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    spread = counts.join(F.broadcast(first.select("column_name", "mean")), "column_name").groupBy("column_name").agg(
+        F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("ss")
+    )
+    return first.join(spread, "column_name").select(
+        "column_name", "count", "mean",
+        F.when(F.col("count") >= 2, F.sqrt(F.col("ss") / (F.col("count") - 1))).alias("stddev"),
+        "min", "max",
+    )
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Count of present values, mean, sample deviation, min, exact quartiles and max of
+    each numeric column (NULL and NaN are missing), all from one checkpointed table of
+    value multiplicities."""
+    columns = list(columns) if columns is not None else numeric_columns(df)
+    counts = value_multiplicities(df, columns)
+    moments = moments_from_counts(counts)
+    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75], counts=counts)
     qwide = q.groupBy("column_name").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
