@@ -63,9 +63,11 @@ def consensus_stream(
 
 
 def estimate_delay_days(received: str = "received_at", activated: str = "actdats"):
-    """Days from midnight of the activation date to arrival in the feed."""
-    start = F.to_timestamp(yyyymmdd_date(activated))
-    return (F.unix_micros(F.col(received)) - F.unix_micros(start)) / F.lit(DAY_MICROS)
+    """Days from midnight of the activation date to arrival in the feed, computed on
+    wall-clock (time-zone free) values so no daylight-saving shift enters the delay."""
+    start = yyyymmdd_date(activated).cast("timestamp_ntz")
+    arrival = F.col(received).cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", start, arrival) / F.lit(DAY_MICROS)
 
 
 def late_estimates_stream(

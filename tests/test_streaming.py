@@ -86,3 +86,17 @@ def test_panel_refresh_updates_rows_when_estimates_arrive_late(spark, sf001):
     expected = build_panel(current, enforcement, e)
     cols = STATEMENT_KEY + ["loaded_at", "eps_avg_ibes", "label"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_delay_ignores_daylight_saving(spark):
+    from ledgerlens.streaming.consensus import estimate_delay_days
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Activation before, arrival after the March clock change: exactly 10 days on the wall clock.
+        df = spark.createDataFrame([(20200305, "2020-03-15 00:00:00")], "actdats int, r string").select(
+            "actdats", F.to_timestamp("r").alias("received_at"))
+        assert df.select(estimate_delay_days().alias("d")).first().d == 10.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
