@@ -100,3 +100,22 @@ def test_delay_ignores_daylight_saving(spark):
         assert df.select(estimate_delay_days().alias("d")).first().d == 10.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_upsert_in_batches_and_replayed_versions_match_one_merge(spark, sf001):
+    from ledgerlens.operators.upsert import upsert_latest
+    from ledgerlens.sources.versioned import VersionedTable
+
+    s = inputs.statements(spark, sf001)
+    table = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='upsert-')}/current")
+    years = F.year("loaded_at")
+    batches = [s.where(years < 2000), s.where(years.between(2000, 2007)), s.where((years > 2007) | years.isNull())]
+    for v, b in enumerate(batches):
+        upsert_latest(table, b, STATEMENT_KEY, "loaded_at", version=v)
+    # A run stopped after committing version 1 and restarted replays version 1, then 2.
+    upsert_latest(table, batches[1], STATEMENT_KEY, "loaded_at", version=1)
+    final = upsert_latest(table, batches[2], STATEMENT_KEY, "loaded_at", version=2)
+    expected = merge_latest(None, s, STATEMENT_KEY, "loaded_at")
+    cols = inputs.STATEMENT_SHOWN
+    assert final.count() == expected.count()
+    assert _rows(final, cols) == _rows(expected, cols)
