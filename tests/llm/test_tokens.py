@@ -17,7 +17,7 @@ from ledgerlens.session import run_folder
 # Made up for the test: white space of every kind around words, and other odd texts.
 ODD = [
     "", " ", "  ", "a", " a", "a ", "a  b", "a   b", "a \n b", "a\n b\n\n c", "a\n \nb", "it's 's we'll", "x  y",
-    "é é ́ x", "<|endoftext|> a", "12 345 6", "\x1c a \x1c", "日本 語。 ok", "tail \n", "word. " * 900, "A\tB  \tC",
+    "é é ́ x", "<|endoftext|> a", "12 345 6", "\x1c a \x1c", "日本 語。 ok", "tail \n", "word. " * 900, "İstanbul Σας ΟΔΟΣ. Ωmega, Straße!! ǅ e\u0301t\u0301 été... don't. A.B. ﬁn; \u00a0x ªº x² 한국어 हिन्दी, ไทย", "A\tB  \tC",
 ]
 ROWS = [(i, t, "x") for i, t in enumerate(ODD)] + [(3, "again", "x"), (3, "again", "x"), (None, "no id", None), (99, None, None)]
 
