@@ -12,7 +12,8 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from ledgerlens.session import local_session
+from pyspark.sql import SparkSession
+
 from ledgerlens.sources.writers import write_csv, write_parquet
 
 
@@ -22,17 +23,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding <table>.parquet for each input table")
     parser.add_argument("--out", help="where to save the result")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
+    parser.add_argument("--master", default=None, help="Spark master, e.g. local[8] or yarn")
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"ledgerlens.plans.{module_name}"), function_name)
-    if args.master:
-        spark = local_session(int(args.master.strip("local[]*") or 8))
-    else:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.builder.getOrCreate()
+    builder = SparkSession.builder
+    spark = (builder.master(args.master) if args.master else builder).getOrCreate()
     result = job(spark, args.data_dir)
     if not args.out:
         result.show(20, truncate=False)

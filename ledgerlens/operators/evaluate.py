@@ -119,12 +119,12 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
     curve = threshold_curve(scored, score, label)
     # Each score's negatives are outscored by the positives above it and tie half of its own.
     agg = curve.agg(
-        F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("_area"),
+        F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0)).alias("_area"),
         F.max("P").alias("P"),
         F.max("N").alias("N"),
     )
     return agg.select(
-        _ratio(F.col("_area"), F.col("P") * F.col("N")).alias("auc"),
+        _ratio(F.col("_area"), F.col("P").cast("double") * F.col("N")).alias("auc"),
         F.coalesce(F.col("P"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("negatives"),
     )

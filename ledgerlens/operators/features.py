@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import FLOATING, INTEGRAL, field_types, zero_filled
-from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.sources.schemas import STATEMENT_ITEMS
 
 
@@ -60,14 +59,12 @@ def category_index(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def one_hot(df: DataFrame, column: str, index_out: str | None = None, vector_out: str | None = None,
-            max_categories: int = 100_000) -> DataFrame:
+def one_hot(df: DataFrame, column: str, index_out: str | None = None, vector_out: str | None = None) -> DataFrame:
     """Index a categorical column by frequency and encode it as an indicator array of
-    length k-1 (the last category is all zeros).  The category table is broadcast only
-    when it holds at most ``max_categories`` values."""
+    length k-1 (the last category is all zeros)."""
     index_out = index_out or f"{column}_index"
     vector_out = vector_out or f"{column}_vector"
-    cats = broadcast_if_bounded(category_index(df, column), max_categories)
+    cats = category_index(df, column)
     joined = df.join(cats, df[column].eqNullSafe(cats[column]), "left").drop(cats[column])
     vec = F.transform(
         F.array_repeat(F.lit(0.0), F.col("_k") - 1), lambda x, i: F.when(i == F.col("_index"), 1.0).otherwise(0.0)

@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import period_year
 from ledgerlens.functions.labels import label_from_match
-from ledgerlens.operators.joins import broadcast_if_bounded
 
 # The sub-header row the name-map sheet carries above its data.
 NAME_MAP_SUBHEADER = ("AAER DATABASE IDENTIFIER", "COMPUSTAT IDENTIFIER")
 
-# Enforcement cases are a small dimension (one row per case and misstated year); the
-# distinct (name, year) keys are broadcast when they stay below this many rows.
-ENFORCEMENT_KEY_BROADCAST_ROWS = 5_000_000
 
 
 def clean_name_links(links: DataFrame) -> DataFrame:
@@ -84,7 +80,7 @@ def attach_enforcement(statements: DataFrame, enforcement: DataFrame, label: str
 
     The keys are made distinct first, so several enforcement rows for one firm-year
     still give one statement row."""
-    keys = broadcast_if_bounded(enforcement_keys(enforcement), ENFORCEMENT_KEY_BROADCAST_ROWS)
+    keys = enforcement_keys(enforcement)
     cond = (statements["conm"] == keys["_enf_name"]) & (statements["fyear"] == keys["_enf_year"])
     return (
         statements.join(keys, cond, "left")
@@ -97,19 +93,17 @@ def attach_consensus(statements: DataFrame, consensus: DataFrame) -> DataFrame:
     """Left join of the consensus on ticker and fiscal year; adds ``eps_avg_ibes``.
 
     The consensus has one row per key, so the join never multiplies statements.  Rows
-    without a ticker or a year can never match; they bypass the join instead of piling
-    into the single partition NULL keys hash to.  The join itself is left to adaptive
+    without a ticker can never match; each gets a key of its own instead of piling into
+    the single partition NULL keys hash to.  The join itself is left to adaptive
     execution: broadcast when the aggregated side proves small at run time, a sort-merge
     join with skew splitting otherwise."""
     c = consensus.select(
         F.col("oftic").alias("_c_tic"), F.col("fiscal_year").alias("_c_year"), "eps_avg_ibes"
     )
-    has_key = F.col("tic").isNotNull() & F.col("fyear").isNotNull()
-    keyed = statements.where(has_key)
-    cond = (keyed["tic"] == c["_c_tic"]) & (keyed["fyear"] == c["_c_year"])
-    matched = keyed.join(c, cond, "left").drop("_c_tic", "_c_year")
-    unmatched = statements.where(~has_key).withColumn("eps_avg_ibes", F.lit(None).cast("double"))
-    return matched.unionByName(unmatched)
+    own = F.concat(F.lit("\x00"), F.xxhash64(*statements.columns[:2]).cast("string"))
+    keyed = statements.withColumn("_tic", F.coalesce("tic", own))
+    cond = (keyed["_tic"] == c["_c_tic"]) & (keyed["fyear"] == c["_c_year"])
+    return keyed.join(c, cond, "left").drop("_tic", "_c_tic", "_c_year")
 
 
 def build_panel(statements: DataFrame, enforcement: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Join helpers: broadcast only behind a proven size bound, and fan-out audits."""
+"""Fan-out audits of joins."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it holds at most this many rows; beyond it the
-# join stays a shuffle join (and adaptive execution may still convert it at run time).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however large the
-    side is; above the bound ``df`` is returned unchanged and Spark shuffles both sides.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def audit_join(
     left: DataFrame,
     right: DataFrame,

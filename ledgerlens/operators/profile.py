@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import FLOATING, field_types, numeric_columns
-from ledgerlens.operators.joins import broadcast_if_bounded
 from ledgerlens.operators.ordered import bucket_offsets, bucketize
 from ledgerlens.session import cut_lineage
 
@@ -210,7 +209,7 @@ def approx_distinct_by(
     )
     small = est.where(F.least(*[F.col(c) for c in columns], F.lit(exact_below)) < exact_below).select(key)
     exact = (
-        df.join(broadcast_if_bounded(small, 1_000_000), key, "left_semi")
+        df.join(small, key, "left_semi")
         .groupBy(key)
         .agg(*[F.countDistinct(c).alias(f"_exact_{c}") for c in columns])
     )

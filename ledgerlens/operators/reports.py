@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import broadcast_if_bounded
-
 # Reasons a case can cite: account flags, then the other indicators.
 REASONS = [
     "rev", "rec", "cogs", "inv", "res", "debt", "mkt_sec", "inc_exp_se", "asset", "pay", "liab",
@@ -90,12 +88,9 @@ def industry_report(statements: DataFrame, enforcement: DataFrame, industries: D
     )
     firm_counts = firms.groupBy("sic").agg(F.count(F.lit(1)).alias("firms"))
     case_counts = case_industry.groupBy("sic").agg(F.count(F.lit(1)).alias("misstated_firms"))
-    listed = broadcast_if_bounded(
-        industries.select(
-            "sic_code", "industry_name",
-            F.when(F.col("sic_code").rlike("^[0-9]{4}$"), F.col("sic_code").cast("int")).alias("_code"),
-        ),
-        1_000_000,
+    listed = industries.select(
+        "sic_code", "industry_name",
+        F.when(F.col("sic_code").rlike("^[0-9]{4}$"), F.col("sic_code").cast("int")).alias("_code"),
     )
     return (
         listed.join(firm_counts, listed["_code"] == firm_counts["sic"], "left").drop("sic")

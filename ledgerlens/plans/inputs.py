@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerlens.operators.integrate import build_panel, merge_enforcement
 from ledgerlens.session import run_folder
@@ -52,12 +54,21 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(statements(spark, data_dir), enforcement(spark, data_dir), estimates(spark, data_dir))
 
 
-def written_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel written once below the shared work folder and read back.
+def delivered(panel: DataFrame) -> list[str]:
+    """Columns of ``panel`` as delivered with the statements.  Samples hash these alone: the last
+    bits of a mean depend on the order in which it was added up."""
+    return [c for c in panel.columns if c != "eps_avg_ibes"]
+
+
+def written_panel(spark: SparkSession, data_dir: str, where: Column | None = None, columns: Sequence[str] = ()) -> DataFrame:
+    """The panel, or the rows and columns asked for, written once below the shared work folder and read back.
 
     Jobs that read the panel several times (sampling, fitting, scoring) read the
     written table instead of repeating the joins, and a lost executor recomputes from
     the table rather than from the raw inputs."""
     path = f"{run_folder(spark, 'panel')}/panel"
-    write_parquet(panel(spark, data_dir), path)
+    rows = panel(spark, data_dir)
+    if where is not None:
+        rows = rows.where(where)
+    write_parquet(rows.select(*columns) if columns else rows, path)
     return read_parquet(spark, path)

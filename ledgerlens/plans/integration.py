@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import period_month_day, period_year
 from ledgerlens.operators.integrate import (
     analyst_consensus,
-    attach_enforcement,
+    enforcement_keys,
     build_panel,
     match_case_history,
 )
@@ -62,30 +62,28 @@ FROM eps_estimates
 """
 
 
-def check_panel_joins(statements: DataFrame, labelled: DataFrame, panel: DataFrame) -> dict[str, int]:
-    """Row counts before and after each panel join; raises when a join multiplied rows."""
-    counts = {
-        "statements": statements.count(),
-        "after_enforcement_join": labelled.count(),
-        "after_consensus_join": panel.count(),
-    }
-    if len(set(counts.values())) != 1:
-        raise ValueError(f"panel joins changed the row count: {counts}")
-    return counts
+def check_panel_joins(statements: DataFrame, keys: DataFrame, consensus: DataFrame) -> None:
+    """Raise if a panel join would change the number of statement rows: counts per key of
+    both sides tell the rows after each join."""
+    audits = audit_join(statements, keys, ["conm", "fyear"], ["_enf_name", "_enf_year"], "enforcement").unionByName(
+        audit_join(statements, consensus, ["tic", "fyear"], ["oftic", "fiscal_year"], "consensus"))
+    wrong = [r.asDict() for r in audits.where("joined_rows <> left_rows").collect()]
+    if wrong:
+        raise ValueError(f"panel joins would change the row count: {wrong}")
 
 
 def labelled_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the labelled panel from the declared-schema inputs, check that neither join
-    multiplied rows, and write it as Parquet partitioned by ``fyear`` and as CSV with a
+    multiplies rows, and write it as Parquet partitioned by ``fyear`` and as CSV with a
     header.  Returns the written panel."""
     statements = inputs.statements(spark, data_dir)
-    enforcement = inputs.enforcement(spark, data_dir)
-    panel = build_panel(statements, enforcement, inputs.estimates(spark, data_dir))
+    enforcement, estimates = inputs.enforcement(spark, data_dir), inputs.estimates(spark, data_dir)
+    check_panel_joins(statements, enforcement_keys(enforcement), analyst_consensus(estimates))
+    panel = build_panel(statements, enforcement, estimates)
     out = run_folder(spark, "labelled_panel")
-    write_parquet(panel.sortWithinPartitions("fyear"), f"{out}/panel_parquet", partition_by=["fyear"])
+    write_parquet(panel, f"{out}/panel_parquet", partition_by=["fyear"])
     written = read_parquet(spark, f"{out}/panel_parquet").select(*panel.columns)
     write_csv(written, f"{out}/panel_csv")
-    check_panel_joins(statements, attach_enforcement(statements, enforcement), written)
     return written.select(*inputs.PANEL_SHOWN)
 
 

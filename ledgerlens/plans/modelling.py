@@ -59,13 +59,13 @@ def holdout(panel: DataFrame, label: str = "label", exclude: tuple[str, ...] = (
     balanced test sets, but it overstates precision at the real class ratio."""
     feats = feature_columns(panel, exclude)
     if balance == "before_split":
-        panel = balanced_sample(panel, label, SEED)
+        panel = balanced_sample(panel, label, SEED, inputs.delivered(panel))
     elif balance != "train":
         raise ValueError(f"balance must be 'train' or 'before_split', not {balance!r}")
     split = split_by_key(panel, "gvkey", 0.3, SEED)
     train = split.where(F.col("split") == "train").drop("split")
     if balance == "train":
-        train = balanced_sample(train, label, SEED)
+        train = balanced_sample(train, label, SEED, inputs.delivered(train))
     test = split.where(F.col("split") == "test").drop("split")
     train_v = training_layout(assemble(train, feats))
     test_v = assemble(test, feats)

@@ -121,7 +121,7 @@ L1_ROW_NORMALIZATION_SQL = _l1_sql()
 def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per panel row a weight that gives both label classes the same total weight.
     The panel is written once: its rows and its class totals both read that table."""
-    p = inputs.written_panel(spark, data_dir).select(*inputs.ROW_ID, "label")
+    p = inputs.written_panel(spark, data_dir, columns=[*inputs.ROW_ID, "label"])
     return class_weights(p, "label", "weight")
 
 
@@ -166,7 +166,7 @@ UNEXPLAINED_RESTATEMENT_LABEL_SQL = (
 def balanced_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every misstated panel row and as many others, chosen by a seeded hash of the row."""
     p = inputs.written_panel(spark, data_dir)
-    return balanced_sample(p, "label", SEED).select(*inputs.ROW_ID, "label")
+    return balanced_sample(p, "label", SEED, inputs.delivered(p)).select(*inputs.ROW_ID, "label")
 
 
 def seeded_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from ledgerlens.operators.models import (
     fit_scaler,
     training_layout,
 )
-from ledgerlens.operators.profile import complete_column_decision, kept_columns
+from ledgerlens.operators.profile import kept_columns, sparse_column_decision
 from ledgerlens.operators.sampling import class_weights, split_by_key, split_rows_by_key
 from ledgerlens.plans import inputs
 from ledgerlens.plans.modelling import METRIC_COLUMNS
@@ -82,7 +82,7 @@ def industry_pca_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _software_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.written_panel(spark, data_dir).where(F.col("sic") == SOFTWARE_SIC)
+    return inputs.written_panel(spark, data_dir, F.col("sic") == SOFTWARE_SIC)
 
 
 def principal_components(df: DataFrame, items: list[str], k: int):
@@ -180,15 +180,14 @@ def software_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restatement_amount_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elastic-net regression of the restatement amount on the complete statement
-    columns, fitted on 60% of firms and evaluated on the rest.
+    """Elastic-net regression of the restatement amount on the double columns of which less
+    than 40% is missing, fitted on 60% of firms and evaluated on the rest.
 
-    When no double column is complete the model has only its intercept; a constant
-    zero feature keeps the same Spark ML path."""
+    Without any such column the model has only its intercept; a constant zero feature
+    keeps the same Spark ML path."""
     s = inputs.statements(spark, data_dir)
-    doubles = set(feature_columns(s, ()))
-    complete = [c for c in kept_columns(complete_column_decision(s, ("rea",))) if c in doubles and c != "rea"]
-    feats = [c for c in s.columns if c in set(complete)]
+    kept = set(kept_columns(sparse_column_decision(s, 0.4)))
+    feats = [c for c in feature_columns(s, ("rea",)) if c in kept]
     rows = s.withColumn("label", F.coalesce(F.nanvl("rea", F.lit(0.0)), F.lit(0.0)))
     if feats:
         rows = assemble(rows, feats)
@@ -202,11 +201,11 @@ def restatement_amount_regression(spark: SparkSession, data_dir: str) -> DataFra
     finally:
         train.unpersist()
     metrics = regression_metrics(model.transform(test), "label", "prediction")
-    iterations = max(1, min(10, int(model.summary.totalIterations)))
     return metrics.select(
+        F.lit(len(feats)).cast("int").alias("features"),
         F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.col("rows").alias("test_rows"),
-        F.lit(iterations).cast("int").alias("iterations"),
+        F.lit(int(model.summary.totalIterations)).cast("int").alias("iterations"),
         "rmse", "r2",
     )
 
@@ -286,13 +285,15 @@ def embedding_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train = training_layout(train)
     try:
         model = fit_mlp(train, [64, 5, 4, 10], 100, 128, 1234)
-        train_rows = train.count()
+        correct = F.avg((F.col("label") == F.col("prediction")).cast("double"))
+        train_rows, train_accuracy = model.transform(train).agg(F.count(F.lit(1)), correct).first()
     finally:
         train.unpersist()
     scored = model.transform(test)
     return scored.agg(
         F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.count(F.lit(1)).cast("bigint").alias("test_rows"),
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        F.lit(train_accuracy).cast("double").alias("train_accuracy"),
+        correct.alias("accuracy"),
         F.countDistinct("label").cast("int").alias("classes"),
     )

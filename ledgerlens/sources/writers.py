@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet, in parallel, optionally partitioned (e.g. by ``fyear``)."""
+    """Write ``df`` as Parquet, in parallel, optionally partitioned (e.g. by ``fyear``).
+
+    Rows of a partition are brought together first, so that it gets few files."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

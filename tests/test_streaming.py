@@ -4,6 +4,7 @@ stop without losing or double-counting deliveries."""
 from __future__ import annotations
 
 import tempfile
+from math import isclose
 
 from pyspark.sql import functions as F
 
@@ -21,6 +22,19 @@ def _rows(df, cols):
     return sorted((tuple(_norm(v) for v in r) for r in df.select(*cols).collect()), key=str)
 
 
+def _same_means(got, expected, cols, mean):
+    """Equal rows, but for last bits of ``mean``, which depend on the order of adding up."""
+    rest = [c for c in cols if c != mean]
+    a, b = ({} for _ in range(2))
+    for out, df in ((a, got), (b, expected)):
+        for r in df.select(*cols).collect():
+            out.setdefault(tuple(r[c] for c in rest), []).append(r[mean])
+    assert a.keys() == b.keys()
+    for key, means in a.items():
+        both = zip(sorted(means, key=lambda v: (v is None, v)), sorted(b[key], key=lambda v: (v is None, v)), strict=True)
+        assert all(x == y or x is not None and y is not None and isclose(x, y, rel_tol=1e-9, abs_tol=1e-12) for x, y in both), key
+
+
 def _stage(df, order_col, parts, folder, mode="overwrite"):
     """Write ``df`` as several files in ``order_col`` order, like a sequence of deliveries."""
     df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col).write.mode(mode).parquet(folder)
@@ -55,8 +69,7 @@ def test_consensus_stream_matches_batch_over_many_batches(spark, sf001):
     _stage(e, "received_at", 5, f"{work}/feed")
     got = consensus_stream(spark, f"{work}/feed", f"{work}/out", max_files_per_trigger=2)
     expected = analyst_consensus(e)
-    cols = ["oftic", "fiscal_year", "eps_avg_ibes", "estimates"]
-    assert _rows(got, cols) == _rows(expected, cols)
+    _same_means(got, expected, ["oftic", "fiscal_year", "eps_avg_ibes", "estimates"], "eps_avg_ibes")
 
 
 def test_late_estimates_restart_does_not_double_count(spark, sf001):
@@ -84,8 +97,7 @@ def test_panel_refresh_updates_rows_when_estimates_arrive_late(spark, sf001):
 
     current = merge_latest(None, s, STATEMENT_KEY, "loaded_at")
     expected = build_panel(current, enforcement, e)
-    cols = STATEMENT_KEY + ["loaded_at", "eps_avg_ibes", "label"]
-    assert _rows(got, cols) == _rows(expected, cols)
+    _same_means(got, expected, STATEMENT_KEY + ["loaded_at", "eps_avg_ibes", "label"], "eps_avg_ibes")
 
 
 def test_delay_ignores_daylight_saving(spark):
