@@ -132,7 +132,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, se
         d["words"] <= a["room"], F.struct((a["room"] - d["words"]).alias("room"), F.concat(a["keys"], F.array(d["key"])).alias("keys"))).otherwise(a), lambda a: a["keys"])
     fitting = alike.groupBy("source", "block").agg(fitting.alias("keys")).select(F.col("source").alias("_s"), F.col("block").alias("_b"), "keys")
 
-    used = blocks.filter("room > 0").groupBy("source").agg(F.count("*").alias("used"))
+    used = blocks.filter("room > 0").groupBy("source").agg((F.max("block") + 1).alias("used"))
     quotas = sources.join(used, F.col("_source").eqNullSafe(F.col("source")), "left") \
         .select(F.col("_source").alias("source"), (F.col("rounds") * F.col("per") + F.coalesce("used", F.lit(0))).alias("n"))
     words = sources.agg(F.sum("source_size")).first()[0] or 0
