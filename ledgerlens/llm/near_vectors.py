@@ -52,11 +52,12 @@ def search_ranges(units: np.ndarray, lists: list[np.ndarray], reach: float) -> n
         table[i, : len(found)] = found
     table = np.where(table < 0, np.arange(n)[:, None], table)
     at = np.full(n, int((units @ units.mean(axis=0)).argmax()))
-    cosine = lambda a, b: np.einsum("ij,ij->i", units[a], units[b])
+    cosine = lambda a, b: np.concatenate([
+        np.einsum("ij,ij->i", units[a[k : k + (1 << 15)]], units[b[k : k + (1 << 15)]]) for k in range(0, max(len(a), 1), 1 << 15)])
     best, moving = cosine(np.arange(n), at), np.arange(n)
     while len(moving):
         steps = table[at[moving]]
-        alike = np.einsum("ijk,ik->ij", units[steps], units[moving])
+        alike = cosine(steps.ravel(), np.repeat(moving, steps.shape[1])).reshape(steps.shape)
         place = alike.argmax(axis=1)
         value = alike[np.arange(len(moving)), place]
         better = value > best[moving] + 1e-12
@@ -67,9 +68,9 @@ def search_ranges(units: np.ndarray, lists: list[np.ndarray], reach: float) -> n
     seen[own, found] = True
     while len(own):
         queries, new = [], []
-        for k in range(0, len(own), 1 << 16):
-            q = np.repeat(own[k : k + (1 << 16)], table.shape[1])
-            v = table[found[k : k + (1 << 16)]].ravel()
+        for k in range(0, len(own), 1 << 14):
+            q = np.repeat(own[k : k + (1 << 14)], table.shape[1])
+            v = table[found[k : k + (1 << 14)]].ravel()
             fresh = np.unique(q[~seen[q, v]] * n + v[~seen[q, v]])
             q, v = fresh // n, fresh % n
             seen[q, v] = True
@@ -164,7 +165,7 @@ def audit_recall(vectors: DataFrame, counts: DataFrame, least: float, sample: in
     return row["n"] / row["true"] if row["true"] else 1.0
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.98, limit: int = 2048, fan: int = 16, degree: int = 16,
+def near_vectors(vectors: DataFrame, least: float = 0.98, limit: int = 8192, fan: int = 16, degree: int = 16,
                  recall: float = 0.99, audited: int = 500) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding,
     label).
@@ -194,7 +195,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, limit: int = 2048, fan
     margin, tries = 0.15, 0
     while True:
         shards = cut_shards(distinct, limit, fan, margin, f"{folder}/{tries}")
-        parts = shards.groupBy("shard").agg(F.ceil(F.count("*") / (2 * limit)).cast("long").alias("parts"))
+        parts = shards.groupBy("shard").agg(F.when(F.count("*") <= limit, 1).otherwise(F.ceil(2 * F.count("*") / limit)).cast("long").alias("parts"))
         paired = in_block_pairs(shards.join(parts, "shard"), "shard", "parts")
         over_groups(paired, ["shard", "left", "right"], lambda group: shard_links(group, least, degree), "a long, b long, n long") \
             .write.parquet(f"{folder}/{tries}/links")
