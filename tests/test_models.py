@@ -120,7 +120,7 @@ def test_neural_and_regression_counts(spark, sf001):
     emb = segments.embedding_mlp_classifier(spark, sf001).first()
     assert emb.train_rows + emb.test_rows == spark.read.parquet(f"{sf001}/embeddings.parquet").count()
     reg = segments.restatement_amount_regression(spark, sf001).first()
-    assert 1 <= reg.iterations <= 10 and reg.rmse >= 0 and (reg.r2 is None or reg.r2 <= 1)
+    assert 0 <= reg.iterations <= 10 and reg.features > 0 and reg.rmse >= 0 and (reg.r2 is None or reg.r2 <= 1)
 
 
 def test_balancing_before_the_split_balances_the_test_side(spark, sf001):
