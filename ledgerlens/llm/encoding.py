@@ -41,7 +41,7 @@ class ChunkEncoder:
         self.limit = limit
         self.known: dict[str, bytes] = {}
         self.model = self.tokenizer.model
-        self.space = " " if self.whole([" a"]) != self.whole(["a"]) else ""
+        self.first = chr(BYTES[32]) if self.whole([" a"]) != self.whole(["a"]) else ""
         self.lower = self.whole(["A"]) == self.whole(["a"])
         self.tail = lru_cache(10_000)(lambda marks: self.whole([marks])[0] if marks else b"")
 
@@ -53,12 +53,12 @@ class ChunkEncoder:
         """The ids of a space and ``chunk`` if that is letters and then marks."""
         stem = chunk.rstrip(MARKS)
         letters = stem.lower() if self.lower else stem
-        if not letters.isalpha() or not is_normalized("NFC", letters):
+        if not letters.isalpha() or not (letters.isascii() or is_normalized("NFC", letters)):
             return None
         ids = self.known.get(letters)
         if ids is None:
-            shown = (self.space + letters).encode().decode("latin-1").translate(BYTES)
-            ids = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+            shown = self.first + (letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTES))
+            self.known[letters] = ids = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
         return ids + self.tail(chunk[len(stem) :])
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -21,15 +21,18 @@ BLOCKS = "part int, block int, ids_before long, n_ids long, doc_ids array<long>,
 
 
 def pack_words(ids: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit ``ids`` as words: a selector in the upper four bits, and below it
+    """Unsigned ``ids`` as 64-bit words: a selector in the upper four bits, and below it
     as many of the next ids as fit, the first lowest."""
-    n = len(ids)
-    padded = np.concatenate([ids.astype(np.uint64), np.zeros(60, np.uint64)])
+    ids, n = ids if ids.dtype.kind == "u" else ids.astype(np.uint64), len(ids)
+    padded = np.concatenate([ids, np.zeros(60, ids.dtype)])
     best = np.full(n, ESCAPE, np.uint8)
-    at = np.arange(n)
+    at, joined, seen = np.arange(n), np.zeros(n, ids.dtype), 0
     for selector, (count, bits) in enumerate(LAYOUTS):  # what fits a denser layout fits the ones before it
-        wide = np.concatenate([[0], np.cumsum(padded >> np.uint64(bits) != 0)])
-        at = at[wide[np.minimum(at + count, n + 60)] == wide[at]]
+        for k in range(seen, count):
+            joined |= padded[at + k]
+        fits, seen = joined < 1 << bits, count
+        if not fits.all():
+            at, joined = at[fits], joined[fits]
         if not len(at):
             break
         best[at] = selector
@@ -46,7 +49,7 @@ def pack_words(ids: np.ndarray) -> np.ndarray:
         own = np.flatnonzero(chosen == selector)
         word = np.full(len(own), selector << 60, np.uint64)
         for k in range(count if len(own) else 0):
-            word |= padded[starts[own] + k] << np.uint64(bits * k)
+            word |= padded[starts[own] + k].astype(np.uint64) << np.uint64(bits * k)
         words[place[own]] = word
     escaped = np.flatnonzero(chosen == ESCAPE)
     words[place[escaped]] = np.uint64(ESCAPE << 60)
