@@ -199,13 +199,11 @@ def silhouette(df: DataFrame, features: str, cluster: str) -> DataFrame:
         dist[r[cluster]] = (n, norm2 - 2 * _dot(x, mean) + F.lit((r["sq"] or 0.0) / n))
     own_n = F.lit(None).cast("bigint")
     a = F.lit(None).cast("double")
-    b = F.lit(None).cast("double")
     for c, (n, dc) in dist.items():
         mine = F.col(cluster) == F.lit(c)
         own_n = F.when(mine, F.lit(n)).otherwise(own_n)
         a = F.when(mine, dc * n / max(n - 1, 1)).otherwise(a)
-        other = F.when(~mine, dc)
-        b = F.when(b.isNull(), other).otherwise(F.least(b, F.coalesce(other, b)))
+    b = F.least(*[F.when(F.col(cluster) != F.lit(c), dc) for c, (_, dc) in dist.items()])
     m = F.greatest(a, b)
     s = F.when((own_n <= 1) | (m == 0), F.lit(0.0)).otherwise((b - a) / m)
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(s).alias("silhouette"))

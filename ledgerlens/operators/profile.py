@@ -86,7 +86,7 @@ def value_multiplicities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    counts: DataFrame | None = None, buckets: int = 64) -> DataFrame:
+                    counts: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
     """Exact percentiles with linear interpolation between the values at zero-based
     positions floor(p(n-1)) and ceil(p(n-1)) of each column's sorted present values.
 
@@ -200,18 +200,20 @@ def approx_distinct_by(
 
     Estimates are HyperLogLog++ sketches merged across tasks (relative standard error
     ``rsd``).  Small cardinalities, where a sketch's absolute error matters most, are
-    counted exactly: only keys whose estimate falls below ``exact_below`` are re-read,
-    and their distinct values are few by definition.
+    counted exactly: only keys and columns whose estimate falls below ``exact_below`` are
+    counted again, and their distinct values are few by definition.
     """
     est = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.approx_count_distinct(c, rsd).alias(c) for c in columns],
     )
-    small = est.where(F.least(*[F.col(c) for c in columns], F.lit(exact_below)) < exact_below).select(key)
+    small = est.where(F.least(*[F.col(c) for c in columns], F.lit(exact_below)) < exact_below).select(
+        key, *[(F.col(c) < exact_below).alias(f"_few_{c}") for c in columns]
+    )
     exact = (
-        df.join(small, key, "left_semi")
+        df.join(small, key)
         .groupBy(key)
-        .agg(*[F.countDistinct(c).alias(f"_exact_{c}") for c in columns])
+        .agg(*[F.countDistinct(F.when(F.col(f"_few_{c}"), F.col(c))).alias(f"_exact_{c}") for c in columns])
     )
     out = est.join(exact, key, "left")
     return out.select(

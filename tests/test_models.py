@@ -132,3 +132,14 @@ def test_balancing_before_the_split_balances_the_test_side(spark, sf001):
         assert sum(counts.values()) <= 2 * total[1.0]
     finally:
         h.release()
+
+
+def test_silhouette_of_many_clusters_matches_brute_force(spark):
+    rows = [([float(7 * i % 11), float(5 * i % 13)], i % 12) for i in range(72)]
+    got = silhouette(spark.createDataFrame(rows, "v array<double>, k int"), "v", "k").first().silhouette
+    total = 0.0
+    for v, k in rows:
+        sums = [sum((v[0] - w[0]) ** 2 + (v[1] - w[1]) ** 2 for w, j in rows if j == c) for c in range(12)]
+        a, b = sums[k] / 5, min(s / 6 for c, s in enumerate(sums) if c != k)
+        total += (b - a) / max(a, b)
+    assert math.isclose(got, total / len(rows), rel_tol=1e-9)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import ordered
 from ledgerlens.operators.ordered import ordered_running_sums
 from ledgerlens.operators.sampling import balanced_sample, smallest_by_hash, split_by_key
 from ledgerlens.plans import inputs, preparation
@@ -73,3 +75,11 @@ def test_ordered_running_sums_per_group(spark):
     for g in ("a", "b"):
         for i in range(50):
             assert out[(g, float(i))] == sum(range(i + 1))
+
+
+def test_running_sums_cut_large_groups_into_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 10)
+    rows = spark.range(2000).selectExpr("cast(id * 7919 % 2003 as double) AS v", "id % 5 AS n")
+    assert ordered.bucket_count(rows) == 200
+    got = sorted(ordered.ordered_running_sums(rows, "v", ["n"]).collect())
+    assert [r.cum_n for r in got] == list(accumulate(r.n for r in got))
