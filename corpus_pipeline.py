@@ -20,8 +20,8 @@ def passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id")
+    """One document of each group of near copies, which are 80 percent alike or more."""
+    kept = near_duplicates(docs, percent=80, bands=30).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
