@@ -1,5 +1,5 @@
-"""Quality rules whose cutoffs are chosen on labelled documents, with a bound on how many
-good documents they reject."""
+"""Quality rules whose cutoff is chosen on labelled documents, with a bound on how many good
+documents they reject."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,7 +18,7 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
-#: What a rule bounds: the share of the first count in the second.
+#: What the rules bound: the share of the first count in the second.
 MEASURES = {
     "symbols": ("n_symbols", "word_chars"),
     "capitals": ("n_capitals", "word_chars"),
@@ -26,8 +26,8 @@ MEASURES = {
     "repeats": ("n_repeat_words", "n_words"),
     "lines": ("n_dup_lines", "n_words"),
 }
-#: Cutoffs are multiples of one part in so many.
-STEPS = 200
+#: Documents have a level from 0 to this.
+LEVELS = 400
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -86,22 +86,22 @@ def chance_of_at_most(k: int, n: int, share: float) -> float:
     return total
 
 
-def choose_cutoff(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, share: float, risk: float) -> float | None:
-    """The cutoff that rejects most bad less good documents, among those proven to reject
-    at most ``share`` of the good ones.
+def choose_cutoff(levels: np.ndarray, good: np.ndarray, bad: np.ndarray, share: float, risk: float) -> int:
+    """The level above which to reject: that which rejects most bad less good documents,
+    among those proven to reject at most ``share`` of the good ones.
 
     Cutoffs are tested from the loosest to the tightest until one fails, so that ``risk``
-    bounds the chance that any passing one is wrong.  None if not even the loosest
-    passes, or no cutoff is of use."""
-    n, best, cutoff = int(good.sum()), 0, None
-    for step in range(STEPS - 1, -1, -1):
-        above = steps > step
+    bounds the chance that any passing one is wrong.  ``LEVELS``, which rejects nothing, if
+    not even the loosest passes or no cutoff is of use."""
+    n, best, cutoff = int(good.sum()), 0, LEVELS
+    for level in range(LEVELS - 1, -1, -1):
+        above = levels > level
         rejected = int(good[above].sum())
         if chance_of_at_most(rejected, n, share) > risk:
             break
         gain = int(bad[above].sum()) - rejected
         if gain > best:
-            best, cutoff = gain, step / STEPS
+            best, cutoff = gain, level
     return cutoff
 
 
@@ -109,37 +109,56 @@ def base_failed(n_words, n_repeat_words):
     return (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
 
 
-def fit_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str, share: float, risk: float) -> DataFrame:
-    """One row per value of ``stratum``: the cutoff of each measure that has one.
+def measures(counts: str) -> dict[str, Column]:
+    return {name: F.col(f"{counts}.{a}") / F.greatest(F.col(f"{counts}.{b}"), F.lit(1)) for name, (a, b) in MEASURES.items()}
 
-    Exact binomial bounds on all labelled good documents that pass the base rules hold
-    the share of them that all measures together reject below ``share``, in every
-    stratum at once with confidence ``1 - risk``."""
-    quality = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality is not null")
-    counts = docs.select("doc_id", F.col(stratum).alias("stratum"), text_counts("text").alias("c"))
-    counts = counts.join(quality, "doc_id").filter(~base_failed(F.col("c.n_words"), F.col("c.n_repeat_words")))
-    measured = F.array(*(
-        F.struct(F.lit(name).alias("measure"), F.ceil(STEPS * F.col(f"c.{a}") / F.greatest(F.col(f"c.{b}"), F.lit(1))).alias("step"))
-        for name, (a, b) in MEASURES.items()
-    ))
-    found = (
-        counts.select("stratum", "quality", F.inline(measured)).groupBy("stratum", "measure", "step")
-        .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad"))
-    )
-    folder = run_folder(docs.sparkSession, "quality_rules")
-    found.write.parquet(f"{folder}/found")
-    found = docs.sparkSession.read.parquet(f"{folder}/found")
-    tests = max(found.select("stratum").distinct().count(), 1) * len(MEASURES)
 
-    def choose(part: pd.DataFrame) -> pd.DataFrame:
-        cutoff = choose_cutoff(*(part[c].to_numpy() for c in ("step", "good", "bad")), share / len(MEASURES), risk / tests)
-        return part[["stratum", "measure"]].head(1).assign(cutoff=cutoff).dropna(subset="cutoff")
+def level(counts: str, usual: dict[str, tuple[float, float]]) -> Column:
+    """How far the most unusual measure lies above its median, in tenths of ``usual``
+    (median, spread)."""
+    far = [F.ceil(10 * (x - F.lit(usual[name][0])) / F.lit(usual[name][1])) for name, x in measures(counts).items()]
+    return F.least(F.greatest(F.lit(0), *far), F.lit(LEVELS)).cast("int")
+
 
-    stratum_type = docs.schema[stratum].dataType.simpleString()
-    chosen = found.groupBy("stratum", "measure").applyInPandas(choose, f"stratum {stratum_type}, measure string, cutoff double")
-    chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs")) \
-        .write.parquet(f"{folder}/cutoffs")
-    return docs.sparkSession.read.parquet(f"{folder}/cutoffs")
+def fit_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str, share: float,
+                risk: float) -> tuple[dict[str, tuple[float, float]], DataFrame, int]:
+    """What is usual for each measure, the cutoff of each ``stratum`` (stratum, cutoff) that
+    has labels enough to prove one, and the cutoff of all others.
+
+    A fifth of the labelled good documents that pass the base rules says what is usual, which
+    makes one level of all measures.  On the rest, exact binomial bounds hold the share of
+    good documents above the cutoff below ``share``, in every such stratum and in the others
+    taken together, at once with confidence ``1 - risk``.  If the others together are too few
+    as well, their cutoff is proven on all strata."""
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "quality_rules")
+    quality = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality is not null")
+    counts = docs.select("doc_id", F.col(stratum).alias("stratum"), text_counts("text").alias("c")).join(quality, "doc_id")
+    counts.filter(~base_failed(F.col("c.n_words"), F.col("c.n_repeat_words"))) \
+        .select("stratum", "c", (F.col("quality") == 1).alias("good"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("sample")) \
+        .write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    middle = counts.filter("good and sample").agg(*(F.percentile_approx(x, [0.5, 0.99], 10_000).alias(name) for name, x in measures("c").items())).first()
+    usual = {name: (low, high - low + 0.005) for name in MEASURES for low, high in [middle[name] or (0.0, 0.0)]}
+
+    counts.filter("not (good and sample)").groupBy("stratum", level("c", usual).alias("level")) \
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found").withColumn("n", F.sum("good").over(Window.partitionBy("stratum")))
+    least = log(risk) / log1p(-share)  # fewer good documents prove nothing, even if none is rejected
+    tests = found.filter(F.col("n") >= least).select("stratum").distinct().count() + 1
+    least = log(risk / tests) / log1p(-share)
+    others = found.filter(F.col("n") < least)
+    if (others.agg(F.sum("good")).first()[0] or 0) < least:
+        others = found
+    others = others.groupBy("level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toPandas()
+
+    def choose(part: pd.DataFrame) -> int:
+        return choose_cutoff(*(part[c].to_numpy() for c in ("level", "good", "bad")), share, risk / tests)
+
+    found.filter(F.col("n") >= least).groupBy("stratum").applyInPandas(
+        lambda part: part[["stratum"]].head(1).assign(cutoff=choose(part)),
+        f"stratum {docs.schema[stratum].dataType.simpleString()}, cutoff int",
+    ).write.parquet(f"{folder}/cutoffs")
+    return usual, spark.read.parquet(f"{folder}/cutoffs"), choose(others)
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", share: float = 0.02,
@@ -148,21 +167,17 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     counts, ``base_failed`` and ``kept``.
 
     Documents of under 50 words, or with over half their words in repeated three-word
-    windows, fail the base rules.  Others are rejected if any measure is above the cutoff
-    that :func:`fit_cutoffs` proved for their stratum on ``labels`` (doc_id, quality); a
-    stratum with too few labels to prove one has none.  A null text counts as empty, null
-    strata are one stratum, repeated rows are judged alike, and of several labels of one
-    document the lowest counts."""
-    cutoffs = fit_cutoffs(docs, labels, stratum, share, risk).select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
+    windows, fail the base rules.  Others are rejected if any measure is further above what is
+    usual than the cutoff that :func:`fit_cutoffs` proved on ``labels`` (doc_id, quality) for
+    their stratum or, where that has too few labels, for all such strata together.  A null
+    text counts as empty, null strata are one stratum, repeated rows are judged alike, and of
+    several labels of one document the lowest counts."""
+    usual, cutoffs, other = fit_cutoffs(docs, labels, stratum, share, risk)
+    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff"))
     counted = docs.withColumn("_counts", text_counts("text"))
     joined = counted.join(cutoffs, counted[stratum].eqNullSafe(F.col("_stratum")), "left")
     c = {name: F.col(f"_counts.{name}") for name in COUNTS}
-    above = [
-        F.coalesce(c[a] / F.greatest(c[b], F.lit(1)) > F.col("_cutoffs")[name], F.lit(False)) for name, (a, b) in MEASURES.items()
-    ]
     failed = base_failed(c["n_words"], c["n_repeat_words"])
-    rejected = failed
-    for x in above:
-        rejected = rejected | x
+    rejected = failed | (level("_counts", usual) > F.coalesce("_cutoff", F.lit(other)))
     rules = F.struct(*(v.alias(k) for k, v in c.items()), failed.alias("base_failed"), (~rejected).alias("kept"))
-    return joined.withColumn("rules", rules).drop("_stratum", "_cutoffs", "_counts")
+    return joined.withColumn("rules", rules).drop("_stratum", "_cutoff", "_counts")

@@ -145,6 +145,19 @@ def test_rules_reject_junk_and_keep_good_texts(spark):
     assert chance_of_at_most(1, 10, 0.3) == pytest.approx(0.7**10 + 10 * 0.3 * 0.7**9)
 
 
+def test_rules_reject_junk_of_small_strata(spark):
+    sizes = {"en": (400, 20), "de": (300, 20), "fr": (150, 10), "es": (130, 10), None: (20, 5)}
+    rows = [(lang, good, prose(80) if good else prose(80).replace(" ", "## ")) for lang, n in sizes.items() for good in (1, 0) for _ in range(n[1 - good])]
+    rows += [("xx", None, rows[400][2])]
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, _, text) in enumerate(rows)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, good) for i, (_, good, _) in enumerate(rows)], "doc_id long, quality int")
+    kept = {r.doc_id: r.rules.kept for r in apply_quality_rules(docs, labels).collect()}
+    assert not any(kept[i] for i, (_, good, _) in enumerate(rows) if not good)
+    assert sum(not kept[i] for i, (_, good, _) in enumerate(rows) if good) <= 20
+    few = docs.filter("lang = 'es'")  # too few to prove anything
+    assert all(r.rules.kept for r in apply_quality_rules(few, labels).collect())
+
+
 def test_network_learns_on_held_out_texts(spark):
     good, bad = [(i, prose(90)) for i in range(200)], [(1000 + i, "!! ".join(prose(90).split())) for i in range(100)]
     labels = spark.createDataFrame([(i, int(i < 1000)) for i, _ in good + bad], "doc_id long, quality int")
