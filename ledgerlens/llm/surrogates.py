@@ -29,7 +29,10 @@ NETWORK = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 CARD = r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-PERSON = rf"(?<![\p{{L}}])(?:{'|'.join(TITLES.values())})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}"
+TITLE = rf"(?:{'|'.join(TITLES.values())})\.?"
+NAME = r"\p{Lu}(?:['’]?\p{L}{2,}|\p{L})(?:['’-]\p{L}{2,})*"
+NAMES = rf"(?<![\p{{L}}]){NAME}(?: {NAME}){{0,2}}"
+PERSON = rf"(?<![\p{{L}}]){TITLE}(?: {TITLE}(?= ))*+ {NAME}(?: {NAME}){{0,2}}"
 ENTITY = "|".join([ADDRESS, NETWORK, CARD, SOCIAL, PHONE, PERSON])
 
 
@@ -44,7 +47,7 @@ class Draws:
         digest = F.sha2(F.concat_ws("\x1f", self.seed, place.cast("string")), 256)
         return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"), F.lit(n) if isinstance(n, int) else n)
 
-    def of(self, words: str, place: int) -> Column:
+    def of(self, words: str, place: int | Column) -> Column:
         options = words.split()
         return F.element_at(F.array(*map(F.lit, options)), (self.below(len(options), place) + 1).cast("int"))
 
@@ -70,11 +73,40 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda a, b: a + b)
 
 
+def named(value: Column) -> Column:
+    """The parts of a found ``value`` that have a surrogate of their own, with their kind: the
+    words of a person's name, else the whole value with an empty kind."""
+    title = F.regexp_extract(value, rf"^{TITLE}(?: {TITLE}(?= ))*+(?= )", 0)
+    words = F.split(F.substr(value, F.length(title) + 2), " ")
+    gender = F.lit("")
+    for g in "fm":
+        gender = F.when(title.rlike(rf"(?<![\p{{L}}])(?:{TITLES[g]})(?![\p{{L}}])"), g).otherwise(gender)
+    kind = lambda i: F.when(i == F.size(words) - 1, "family").otherwise(F.concat(F.lit("given "), gender))
+    each = F.transform(words, lambda w, i: F.struct(w.alias("value"), kind(i).alias("kind")))
+    return F.when(value.rlike(rf"^{PERSON}$"), each).otherwise(F.array(F.struct(value.alias("value"), F.lit("").alias("kind"))))
+
+
+def name_surrogate(value: Column, kind: Column, draws: Draws, attempt: Column) -> Column:
+    """A given name of the same gender or a family name, of the same script; each attempt adds
+    a part."""
+    name = F.lit(None).cast("string")
+    for script, parts in FAMILY.items():
+        same = value.rlike(r"\p{IsCyrillic}") if script == "cyrillic" else ~value.rlike(r"\p{IsCyrillic}")
+        family = F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: draws.of(parts, i))
+        name = F.when(same & (kind == "family"), F.initcap(F.array_join(family, ""))).otherwise(name)
+        for gender in TITLES:
+            given = F.transform(F.sequence(F.lit(0), attempt), lambda i: draws.of(GIVEN[gender, script], i))
+            name = F.when(same & (kind == f"given {gender}"), F.array_join(given, "-")).otherwise(name)
+    return name
+
+
 def surrogate(value: Column, secret: str, attempt: Column) -> Column:
-    """What stands for ``value``: an address with a like local part at a reserved domain, a
-    like number, or a name of the same gender and script."""
+    """What stands for ``value``: an address with a like local part at a reserved domain, or a
+    like number.  Later attempts draw from more hosts and, where a number's form has few
+    others, add an extension, so that any count of values can have one each."""
     draws = Draws(secret, value, attempt)
-    host = F.concat(F.lit("mail"), draws.below(10, -1).cast("string"), F.lit(".example.com"))
+    up_to = lambda digits: F.pow(F.lit(10), F.least(digits, F.lit(15))).cast("long")
+    host = F.concat(F.lit("mail"), draws.below(up_to(2 * attempt + 1), -1).cast("string"), F.lit(".example.com"))
     address = F.concat(redrawn(F.substring_index(value, "@", 1), draws), F.lit("@"), host)
     octets = F.transform(F.split(value, r"\."), lambda _, i: (draws.below(254, i) + 1).cast("string"))
     digits = F.regexp_replace(value, r"\D", "")
@@ -84,25 +116,14 @@ def surrogate(value: Column, secret: str, attempt: Column) -> Column:
     card = F.when(check_sum(digits) % 10 == 0, F.concat(head, last.cast("string"))).otherwise(number)
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     phone = F.concat(country, redrawn(F.substr(value, F.length(country) + 1), draws))
-    title = F.regexp_extract(value, r"^[\p{L}-]+\.?", 0)
-    names = F.size(F.split(value, " ")) - 1
-    person = F.lit(None).cast("string")
-    for (gender, script), given in GIVEN.items():
-        parts = FAMILY[script]
-        family = F.initcap(F.concat(*(draws.of(parts, k) for k in (-2, -3, -4))))
-        same_script = value.rlike(r" \p{IsCyrillic}") if script == "cyrillic" else ~value.rlike(r" \p{IsCyrillic}")
-        same = same_script & title.rlike(rf"^(?:{TITLES[gender]})\.?$")
-        name = F.when(names == 1, family).when(names == 2, F.concat_ws(" ", draws.of(given, -5), family)) \
-            .otherwise(F.concat_ws(" ", draws.of(given, -5), draws.of(given, -6), family))
-        person = F.when(same, F.concat_ws(" ", title, name)).otherwise(person)
-    return (
-        F.when(value.contains("@"), address).when(value.rlike(rf"^{NETWORK}$"), F.array_join(octets, "."))
-        .when(value.rlike(rf"^{CARD}$"), card).when(value.rlike(r"^[+(\d]"), phone).otherwise(person)
-    )
+    extension = F.when(attempt > 4, F.concat(F.lit(" x"), draws.below(up_to(2 * attempt - 8), -2).cast("string"))).otherwise("")
+    return F.when(value.contains("@"), address).otherwise(F.concat(
+        F.when(value.rlike(rf"^{NETWORK}$"), F.array_join(octets, ".")).when(value.rlike(rf"^{CARD}$"), card).otherwise(phone), extension))
 
 
 def settled_clashes(values: DataFrame, secret: str) -> DataFrame:
-    """(value, surrogate) of the ``values`` whose first surrogate is not theirs alone.
+    """(value, surrogate) of the names among ``values`` (value, kind), and of the others whose
+    first surrogate is not theirs alone.
 
     A surrogate clashes if it is a surrogate of a smaller value too, or occurs in the
     texts.  Those values draw again until nothing clashes; each new draw is checked
@@ -112,20 +133,22 @@ def settled_clashes(values: DataFrame, secret: str) -> DataFrame:
     taken = values.select(F.col("value").alias("surrogate"))
     settled, k = None, 0
     while True:
-        drawn = open_values.withColumn("surrogate", surrogate(F.col("value"), secret, F.col("attempt")))
+        value, kind, attempt = F.col("value"), F.col("kind"), F.col("attempt")
+        name = name_surrogate(value, kind, Draws(secret, value, attempt), attempt)
+        drawn = open_values.withColumn("surrogate", F.when(kind == "", surrogate(value, secret, attempt)).otherwise(name))
         drawn.write.parquet(f"{folder}/drawn{k}")
         drawn = spark.read.parquet(f"{folder}/drawn{k}")
         first = drawn.groupBy("surrogate").agg(F.min("value").alias("owner"))
         free = first.join(taken, "surrogate", "left_anti").select(F.col("surrogate").alias("_s"), "owner")
         stands = drawn.join(free, (drawn["surrogate"] == free["_s"]) & (drawn["value"] == free["owner"]), "left")
-        stands.select("value", "surrogate", "attempt", F.col("owner").isNotNull().alias("stands")).write.parquet(f"{folder}/checked{k}")
+        stands.select("value", "kind", "surrogate", "attempt", F.col("owner").isNotNull().alias("stands")).write.parquet(f"{folder}/checked{k}")
         checked = spark.read.parquet(f"{folder}/checked{k}")
-        own = checked.filter("stands").select("value", "surrogate", "attempt")
+        own = checked.filter("stands").select("value", "kind", "surrogate", "attempt")
         settled = own if settled is None else settled.unionByName(own)
         taken = taken.unionByName(own.select("surrogate"))
-        open_values = checked.filter("not stands").select("value", (F.col("attempt") + 1).alias("attempt"))
+        open_values = checked.filter("not stands").select("value", "kind", (F.col("attempt") + 1).alias("attempt"))
         if open_values.isEmpty():
-            return settled.filter("attempt > 0").select("value", "surrogate")
+            return settled.filter("attempt > 0 or kind <> ''").select("value", "surrogate")
         k += 1
 
 
@@ -134,25 +157,35 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     social security numbers, and titled names in ``text``, and a column ``n_replaced``.
 
     One value has one surrogate throughout, different values have different ones, and none
-    is a value that occurs in the texts.  Who knows ``secret`` can repeat the choice.  Null
-    texts stay null with 0 replacements; texts without personal data stay as they are."""
+    is a value that occurs in the texts.  Each word of a name is a value, so that all forms of
+    a name agree.  Who knows ``secret`` can repeat
+    the choice.  Null texts stay null with 0 replacements; texts without personal data stay as
+    they are."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "personal_data")
-    likely = docs.filter(F.col(text).rlike(r"[@\d]|" + PERSON))
-    found = likely.select(F.xxhash64(text).alias("key"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ENTITY), 0))).alias("value"))
-    found.distinct().write.parquet(f"{folder}/found")
+    likely = F.col(text).rlike(r"[@\d]|" + PERSON)
+    found = docs.filter(likely).select(F.xxhash64(text).alias("key"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ENTITY), 0))).alias("value"))
+    found.select("key", F.inline(named(F.col("value")))).distinct().write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
-    clashes = settled_clashes(found.select("value").distinct(), secret)
-    clashes = found.join(clashes, "value").groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_other"))
-    clashes.write.parquet(f"{folder}/clashes")
-    clashes = spark.read.parquet(f"{folder}/clashes").withColumnRenamed("key", "_key")
-    joined = docs.join(clashes, F.xxhash64(docs[text]) == F.col("_key"), "left")
-    values = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    chosen = F.transform(values, lambda v: F.coalesce(F.col("_other")[v], surrogate(v, secret, F.lit(0))))
-    between = F.split(text, ENTITY, -1)
+    settled = settled_clashes(found.groupBy("value").agg(F.max("kind").alias("kind")), secret)
+    others = found.groupBy("key", "value").agg(F.max("kind").alias("kind")).join(settled, "value").groupBy("key").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_other"), F.max(F.col("kind") != "").alias("_named"))
+    others.write.parquet(f"{folder}/others")
+    others = spark.read.parquet(f"{folder}/others").withColumnRenamed("key", "_key")
+    joined = docs.join(others, F.xxhash64(docs[text]) == F.col("_key"), "left")
+
+    def chosen(v: Column) -> Column:
+        words = F.transform(F.split(v, " "), lambda w: F.coalesce(F.col("_other")[w], w))
+        return F.when(v.rlike(r"^\p{L}[^@]*$"), F.array_join(words, " ")) \
+            .otherwise(F.coalesce(F.col("_other")[v], surrogate(v, secret, F.lit(0))))
+
+    every = ENTITY
+    values = F.when(F.col("_named"), F.regexp_extract_all(text, F.lit(every), F.lit(0))).when(likely, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
+    between = F.when(F.col("_named"), F.split(text, every, -1)).otherwise(F.split(text, ENTITY, -1))
     whole = F.array_join(F.zip_with(between, F.col("_chosen"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = F.filter(F.zip_with("_values", "_chosen", lambda a, b: a != b), lambda x: x)
     return (
-        joined.withColumn("_chosen", F.when(F.col(text).rlike(r"[@\d]|" + PERSON), chosen))
+        joined.withColumn("_values", values).withColumn("_chosen", F.transform("_values", chosen))
+        .withColumn("n_replaced", F.greatest(F.coalesce(F.size(changed), F.lit(0)), F.lit(0)).cast("long"))
         .withColumn(text, F.when(F.size("_chosen") > 0, whole).otherwise(F.col(text)))
-        .withColumn("n_replaced", F.greatest(F.coalesce(F.size("_chosen"), F.lit(0)), F.lit(0)).cast("long"))
-        .drop("_key", "_other", "_chosen")
+        .select(*docs.columns, "n_replaced")
     )

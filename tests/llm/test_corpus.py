@@ -118,6 +118,13 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert all("@" in got[i].text and "user" + str(i) + "@" not in got[i].text for i in range(60))
 
 
+def test_surrogates_suffice_for_many_short_values(spark):
+    texts = {i: f"write to j@host{i}.example.org now" for i in range(600)}  # made up; one letter and ten hosts make 260
+    texts |= {1000 + i: f"{i:010b}"[:3] + "-" + f"{i:010b}"[3:5] + "-" + f"{i:010b}"[5:9] for i in range(0, 1024, 2)}  # all numbers of zeros and ones
+    got = {r.doc_id: r.text for r in replace_personal_data(frame(spark, texts.items()), "k").collect()}
+    assert len(set(got.values())) == len(texts) and not set(got.values()) & set(texts.values())
+
+
 def test_mix_reaches_targets(spark):
     texts = [(i, prose(1 + i * 7 % 40)) for i in range(400)] + [(400, None), (401, ""), (402, prose(5))]
     docs = frame(spark, texts, lambda i: None if i > 398 else "abcd"[0 if i % 3 == 0 else i % 4])
