@@ -27,7 +27,15 @@ FAMILY = {
 ADDRESS = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 NETWORK = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 CARD = r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
+#: In groups, with a country's code, in French, German and Spanish groups, and without groups.
+PHONE = r"(?<![\w+])(?:" + "|".join([
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",
+    r"\+\d(?:[ ./()-]{0,2}\d){6,14}",
+    r"0\d(?:[ .-]\d{2}){4}",
+    r"\(?0\d{1,4}\)?(?: ?/ ?|[ -])(?:\d{5,9}|\d{2,4}(?: \d{2,4}){1,3})",
+    r"[6-9]\d(?: \d{3}|\d \d{2})(?: \d{2}){2}",
+    r"1?[2-9]\d{9}|0\d{8,11}",
+]) + r")(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 TITLE = rf"(?:{'|'.join(TITLES.values())})\.?"
 NAME = r"\p{Lu}(?:['’]?\p{L}{2,}|\p{L})(?:['’-]\p{L}{2,})*"
@@ -158,7 +166,8 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
 
     One value has one surrogate throughout, different values have different ones, and none
     is a value that occurs in the texts.  Each word of a name is a value, so that all forms of
-    a name agree.  Who knows ``secret`` can repeat
+    a name agree; in a text that names a person with a title, the words of that name are
+    replaced wherever they stand, capitalised, without one.  Who knows ``secret`` can repeat
     the choice.  Null texts stay null with 0 replacements; texts without personal data stay as
     they are."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "personal_data")
@@ -178,7 +187,7 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
         return F.when(v.rlike(r"^\p{L}[^@]*$"), F.array_join(words, " ")) \
             .otherwise(F.coalesce(F.col("_other")[v], surrogate(v, secret, F.lit(0))))
 
-    every = ENTITY
+    every = f"{ENTITY}|{NAMES}"
     values = F.when(F.col("_named"), F.regexp_extract_all(text, F.lit(every), F.lit(0))).when(likely, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
     between = F.when(F.col("_named"), F.split(text, every, -1)).otherwise(F.split(text, ENTITY, -1))
     whole = F.array_join(F.zip_with(between, F.col("_chosen"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")

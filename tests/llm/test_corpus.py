@@ -125,6 +125,19 @@ def test_surrogates_suffice_for_many_short_values(spark):
     assert len(set(got.values())) == len(texts) and not set(got.values()) & set(texts.values())
 
 
+def test_mentions_of_a_person_agree_and_phones_of_many_forms_are_found(spark):
+    phones = ["5551234567", "+49 30 12345678", "01 23 45 67 89", "030/1234567", "+33123456789", "612 34 56 78"]  # made up, as are the names
+    texts = {0: "Mr. John Smith came. Then Mr Smith left, and Smith's dog. John Smith waved. Herr Dr. Weber, too", 1: "Smith is a trade", 2: "Mr James Smith"}
+    texts |= {10 + i: f"call {p}, please" for i, p in enumerate(phones)} | {30: "on 01.02.2020 or 2020-01-02, 1700000000 of 12 345"}
+    got = {r.doc_id: r for r in replace_personal_data(frame(spark, texts.items()), "k").collect()}
+    given, family = re.match(r"Mr\. (\S+) (\w+) came", got[0].text).groups()
+    assert got[0].text.startswith(f"Mr. {given} {family} came. Then Mr {family} left, and {family}'s dog. {given} {family} waved. Herr Dr. ")
+    assert not re.search("John|Smith|Weber", got[0].text) and got[0].n_replaced == 5
+    assert got[1].text == texts[1] and got[2].text.endswith(f" {family}") and given != got[2].text.split()[1]
+    assert all(p not in got[10 + i].text and got[10 + i].n_replaced == 1 for i, p in enumerate(phones))
+    assert got[30].text == texts[30]
+
+
 def test_mix_reaches_targets(spark):
     texts = [(i, prose(1 + i * 7 % 40)) for i in range(400)] + [(400, None), (401, ""), (402, prose(5))]
     docs = frame(spark, texts, lambda i: None if i > 398 else "abcd"[0 if i % 3 == 0 else i % 4])
