@@ -4,6 +4,7 @@ before it kept, as read back from the files they were written to."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm.jobs import surrogate_key, table
 from ledgerlens.llm.mixing import mix, write_order
@@ -20,9 +21,14 @@ def passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, which are 80 percent alike or more."""
-    kept = near_duplicates(docs, percent=80, bands=30).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near copies, which are 80 percent alike or more.
+
+    Documents may lack a doc_id or share one: a hash of it and the text tells them apart."""
+    path = f"{run_folder(spark, 'near_copies')}/keyed"
+    docs.dropDuplicates(["doc_id", "text"]).withColumn("_key", F.xxhash64("doc_id", "text")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    kept = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), percent=80, bands=30).filter("kept")
+    return keyed.join(kept.select(F.col("doc_id").alias("_key")), "_key", "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

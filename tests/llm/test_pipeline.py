@@ -24,3 +24,11 @@ def test_copies_four_fifths_alike_are_near(spark):
         rows.append((2 * i + 1, " ".join(text), "en", "s"))
     left = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, DOCS), "").collect()
     assert sorted(r.doc_id // 2 for r in left) == list(range(20))
+
+
+def test_documents_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(words(80)) for _ in range(6)]
+    ids = [None, None, 1, 1, 2, 3]
+    rows = [(i, t, "en", "s") for i, t in zip(ids, texts)] + [(None, texts[0], "en", "s"), (None, texts[4], "en", "s"), (3, texts[5], "en", "s")]
+    left = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(r.text for r in left) == sorted(texts)
