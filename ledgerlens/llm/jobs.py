@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_classifier import score_quality, train_network
+from ledgerlens.llm.chat_format import conversation_digests, format_conversations, read_turns
+from ledgerlens.llm.fill_in_middle import fill_in_middle, restored
 from ledgerlens.llm.mixing import mix
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.near_vectors import near_vectors
@@ -13,6 +15,7 @@ from ledgerlens.llm.packing import pack
 from ledgerlens.llm.repeated_passages import repeated_passages
 from ledgerlens.llm.rules import apply_quality_rules
 from ledgerlens.llm.secret_scan import scan_secrets
+from ledgerlens.llm.spelling import spelling_variants
 from ledgerlens.llm.surrogates import replace_personal_data
 from ledgerlens.llm.token_files import read_token_files, write_token_files
 from ledgerlens.session import run_folder
@@ -82,3 +85,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that quality rules use, and whether every document passes them."""
     return apply_quality_rules(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")).select("doc_id", "rules.*")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and rearranged to train filling in its middle, with digests of
+    the result and of the text that it gives back."""
+    cut = fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "fim.*")
+    return cut.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Writes ``turns`` as token ids with a loss mask, and tells what is read back from there."""
+    path = run_folder(turns.sparkSession, "conversations")
+    format_conversations(turns).write.parquet(path)
+    return conversation_digests(read_turns(turns.sparkSession.read.parquet(path)))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """Every frequent word of ``docs`` with the spelling that it is a variant of."""
+    return spelling_variants(docs)
