@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,3 +52,18 @@ def audit_join(
         F.col("joined_rows").cast("bigint").alias("joined_rows"),
         (F.col("joined_rows") - F.col("left_rows")).cast("bigint").alias("fanout_rows"),
     )
+
+
+def keys_at_fault(left: DataFrame, right: DataFrame, left_keys: Mapping, right_keys: Mapping) -> DataFrame:
+    """The keys of ``left`` that several rows of ``right`` hold, with ``left_rows``, ``right_rows``
+    and ``added_rows``, the rows that a left join would add for them.
+
+    Keys map each key column's name to a column of that side.  Both sides are counted per key
+    before they meet; NULL keys never match."""
+    def counted(df: DataFrame, keys: Mapping, count: str) -> DataFrame:
+        named = [(F.col(c) if isinstance(c, str) else c).alias(k) for k, c in keys.items()]
+        return df.select(*named).groupBy(*keys).agg(F.count("*").alias(count))
+
+    repeated = counted(right, right_keys, "right_rows").where("right_rows > 1")
+    return counted(left, left_keys, "left_rows").join(repeated, list(left_keys)).withColumn(
+        "added_rows", F.col("left_rows") * (F.col("right_rows") - 1))

@@ -73,6 +73,10 @@ AAER_REASONS = _ddl(
     + [("figure", "double"), ("explanation", "string")]
 )
 
+# The merged enforcement table: the cases with their statement names, and their details.
+ENFORCEMENT = T.StructType([
+    *AAER_CASES.fields[:3], T.StructField("compustat_name", T.StringType()), *AAER_CASES.fields[3:], *AAER_REASONS.fields[1:]])
+
 AAER_NAME_LINKS = _ddl([("aaer_name", "string"), ("compustat_name", "string")])
 
 SIC_INDUSTRIES = _ddl([("sic_code", "string"), ("industry_name", "string"), ("division", "string")])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,7 +14,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="ledgerlens-tests-")
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("ledgerlens-tests")
@@ -27,8 +25,6 @@ def spark():
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
