@@ -130,6 +130,21 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
     )
 
 
+def area_under_roc_by(scored: DataFrame, by: Sequence[str], score: str = "score", label: str = "label",
+                      max_groups: int | None = None) -> DataFrame:
+    """Per group of ``by``: positives, negatives and the probability ``auc`` that a positive
+    outscores a negative, ties counting one half; NULL when a class is absent.  Rows without
+    a score are left out.  Rows are counted per score before these are put in order."""
+    counts = scored.where(F.col(score).isNotNull()).groupBy(*by, score).agg(
+        F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg"))
+    running = ordered_running_sums(counts, score, ["neg"], by, max_groups=max_groups)
+    outscored = F.col("cum_neg") - F.col("neg") / 2
+    sums = running.groupBy(*by).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(F.col("pos") * outscored).alias("_wins"))
+    p, n = F.col("positives"), F.col("negatives")
+    return sums.select(*by, p, n, F.when((p > 0) & (n > 0), F.col("_wins") / p / n).alias("auc"))
+
+
 def best_threshold(curve: DataFrame) -> DataFrame:
     """The threshold with the greatest F1, the highest threshold winning ties; no row
     when every F1 is NULL."""

@@ -26,23 +26,23 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 ROWS_PER_TRAINING_PARTITION = 200_000
 
 
-def training_layout(df: DataFrame) -> DataFrame:
-    """Persist a training set in as many partitions as its size needs (one per
-    ``ROWS_PER_TRAINING_PARTITION`` rows, at least one), so per-iteration jobs stay
-    cheap on small sets and wide on large ones.
-
-    The set is computed once: persisted and counted (which fills the cache); when fewer
-    partitions suffice, the cached partitions are coalesced without a shuffle into a
-    second cache and the first is released.  Unpersist the returned frame when done."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    if parts >= cached.rdd.getNumPartitions():
-        return cached
-    narrow = cached.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    narrow.count()
-    cached.unpersist()
-    return narrow
+def training_layout(df: DataFrame, partitions: int | None = None, features: str = "features") -> DataFrame:
+    """Persist a training set in ``partitions`` partitions, by default one per
+    ``ROWS_PER_TRAINING_PARTITION`` rows, so per-iteration jobs stay cheap on small sets and
+    wide on large ones.
+
+    Rows are dealt out and ordered by a hash of their features.  Forests draw their samples by
+    partition and place, so the same rows give the same trees whatever partitions they came
+    in.  Unpersist the returned frame when done."""
+    cached = df.withColumn("_order", F.xxhash64(vector_to_array(features))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = partitions or max(1, -(-cached.count() // ROWS_PER_TRAINING_PARTITION))
+        ties = [c for c in ("label", "weight") if c in df.columns]
+        laid = cached.repartition(parts, "_order").sortWithinPartitions("_order", *ties).drop("_order").persist(StorageLevel.MEMORY_AND_DISK)
+        laid.count()
+    finally:
+        cached.unpersist()
+    return laid
 
 
 def fit_forest(train: DataFrame, trees: int = 100, depth: int = 16, seed: int = 42,
@@ -131,21 +131,15 @@ def validation_auc(model, valid: DataFrame, label: str = "label") -> float | Non
 
 def fit_candidates(fit, candidates: Sequence, train: DataFrame, valid: DataFrame, parallelism: int = 8) -> list[tuple]:
     """Fit each candidate on ``train`` and measure its validation AUC; candidates run
-    concurrently (each fit is itself a distributed job)."""
+    concurrently (each fit is itself a distributed job).  Only the measures are kept, as
+    models of many deep trees would fill the driver."""
     train = training_layout(train)
     valid = training_layout(valid)
     try:
         # With no rows to fit on, or none to validate on, no candidate can be compared.
-        usable = train.limit(1).count() > 0 and valid.limit(1).count() > 0
-
-        def one(c):
-            if not usable:
-                return c, None, None
-            model = fit(train, c)
-            return c, validation_auc(model, valid), model
-
+        usable = not train.isEmpty() and not valid.isEmpty()
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(one, candidates))
+            return list(pool.map(lambda c: (c, validation_auc(fit(train, c), valid) if usable else None), candidates))
     finally:
         train.unpersist()
         valid.unpersist()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.hashing import row_hash, unit_hash
-from ledgerlens.operators.ordered import ordered_running_sums
 
 
 def split_by_key(df: DataFrame, key: str | Sequence[str], test_share: float = 0.3, seed: int = 12345,
@@ -45,36 +44,31 @@ def class_weights(df: DataFrame, label: str = "label", out: str = "weight") -> D
 
 
 def smallest_by_hash(df: DataFrame, n: int, seed: int, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows of ``df`` without replacement: those with the
-    smallest seeded hash of their values.
+    """Exactly ``min(n, rows)`` rows of ``df`` without replacement: those with the smallest
+    seeded hash of their values.
 
-    Rows are reduced to (hash, copies); running counts in hash order (bucketed, not a
-    single-task sort) find the cut, whole hash groups below it are kept, and only the
-    group straddling the cut is numbered to take the remaining copies.  The choice
-    depends only on the rows and the seed.
+    Rows are counted by the first 16 bits of their hash, which tells the one prefix that the
+    cut falls into; only hashes of that prefix are ranked.  The sample is then a filter over
+    ``df``, without a sort or join of its rows.  Of rows equal to the one at the cut, as many
+    as are still missing are taken.  The choice depends only on the rows and the seed.
     """
-    cols = list(columns or df.columns)
-    hashed = df.withColumn("_h", row_hash(seed, cols))
+    hashed = df.withColumn("_h", row_hash(seed, list(columns or df.columns)))
     if n <= 0:
         return hashed.limit(0).drop("_h")
-    groups = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_copies"))
-    running = ordered_running_sums(groups, "_h", ["_copies"], prefix="_cum")
-    take = running.select(
-        "_h", "_copies",
-        F.least(F.col("_copies"), F.lit(n) - (F.col("_cum_copies") - F.col("_copies"))).alias("_take"),
-    ).where(F.col("_take") > 0)
-    chosen = hashed.join(take, "_h", "inner")
-    whole = chosen.where(F.col("_take") == F.col("_copies"))
-    # At most one hash group straddles the cut.  Its copies are the same row, so
-    # numbering them in any order is repeatable.
-    w = Window.partitionBy("_h").orderBy("_h")
-    cut = (
-        chosen.where(F.col("_take") < F.col("_copies"))
-        .withColumn("_i", F.row_number().over(w))
-        .where(F.col("_i") <= F.col("_take"))
-        .drop("_i")
-    )
-    return whole.unionByName(cut).drop("_h", "_take", "_copies")
+    prefix = F.shiftright("_h", 48)
+    before, cut = 0, None
+    for first, rows in sorted(map(tuple, hashed.groupBy(prefix).count().collect())):
+        if before + rows > n:
+            cut = first
+            break
+        before += rows
+    if cut is None:
+        return df
+    within = hashed.where(prefix == cut).groupBy("_h").agg(F.count("*").alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy(F.lit(cut)).orderBy("_h"))
+    edge = within.withColumn("before", upto - F.col("rows") + before).where(F.col("before") <= n).orderBy(F.desc("_h")).first()
+    below, at = hashed.where(F.col("_h") < edge["_h"]), hashed.where(F.col("_h") == edge["_h"])
+    return (below.unionByName(at.limit(n - edge["before"])) if n > edge["before"] else below).drop("_h")
 
 
 def balanced_sample(df: DataFrame, label: str = "label", seed: int = 12345,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.versioned import VersionedTable
+from ledgerlens.sources.versioned import KeyedTable
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
@@ -30,13 +30,20 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return latest_per_key(combined, keys, order_by)
 
 
-def upsert_latest(
-    table: VersionedTable, batch: DataFrame, keys: Sequence[str], order_by: str, version: int | None = None
-) -> DataFrame:
-    """Merge ``batch`` into a versioned table and commit the result as ``version`` (by
-    default the next one).  A given version merges into the newest version below it,
-    so replaying a version after a failure rewrites it from the same inputs."""
-    latest = table.latest_version(below=version)
-    current = None if latest is None else table.read(latest)
-    v = (0 if latest is None else latest + 1) if version is None else version
-    return table.commit(merge_latest(current, batch, keys, order_by), v)
+def upsert_latest(table: KeyedTable, batch: DataFrame, order_by: str, version: int | None = None) -> DataFrame:
+    """Merge ``batch`` into ``table``, keeping per key the latest row, and return the table.
+    Only the parts that the batch touches are rewritten."""
+    table.update(batch, lambda current, rows: merge_latest(current, rows, table.keys, order_by), version)
+    found = table.read()
+    return batch.limit(0) if found is None else found
+
+
+def replace_rows(table: KeyedTable, changed: DataFrame, version: int | None = None) -> None:
+    """Put ``changed``, one row per key, in place of the rows of the same keys (NULLs equal)."""
+    def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+        if current is None:
+            return rows
+        same = [current[k].eqNullSafe(rows[k]) for k in table.keys]
+        return current.join(rows, same, "left_anti").unionByName(rows.select(*current.columns))
+
+    table.update(changed, merge, version)

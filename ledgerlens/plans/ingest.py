@@ -22,7 +22,7 @@ def statements_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "statements_ingest")
     write_parquet(valid.sortWithinPartitions("fyear"), f"{out}/valid", partition_by=["fyear"])
     write_parquet(rejected, f"{out}/quarantine")
-    written = read_parquet(spark, f"{out}/valid").select(*FIRM_STATEMENTS.fieldNames())
+    written = read_parquet(spark, f"{out}/valid", FIRM_STATEMENTS).select(*FIRM_STATEMENTS.names)
     return written.select(*inputs.STATEMENT_SHOWN)
 
 
@@ -43,12 +43,14 @@ STATEMENTS_INGEST_SQL = _statement_valid_sql()
 
 def estimates_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the estimate feed: valid rows go to a Parquet table partitioned by
-    ``measure``, rejected rows to a quarantine table with the first failed check."""
+    ``measure_folder``, a copy of ``measure``, rejected rows to a quarantine table with the first failed check."""
     valid, rejected = validate(inputs.estimates(spark, data_dir), estimate_checks())
     out = run_folder(spark, "estimates_ingest")
-    write_parquet(valid.sortWithinPartitions("measure"), f"{out}/valid", partition_by=["measure"])
+    # Folder names cannot tell an empty text from NULL, so the column itself is kept as well.
+    by_measure = valid.withColumn("measure_folder", F.col("measure"))
+    write_parquet(by_measure.sortWithinPartitions("measure"), f"{out}/valid", partition_by=["measure_folder"])
     write_parquet(rejected, f"{out}/quarantine")
-    return read_parquet(spark, f"{out}/valid").select(*EPS_ESTIMATES.fieldNames())
+    return read_parquet(spark, f"{out}/valid", EPS_ESTIMATES).select(*EPS_ESTIMATES.names)
 
 
 ESTIMATES_INGEST_SQL = """

@@ -19,7 +19,7 @@ from ledgerlens.plans.sql import CONSENSUS_SQL, ENFORCEMENT_SQL, PANEL_SQL, colu
 from ledgerlens.session import run_folder
 from ledgerlens.sources.readers import read_parquet
 from ledgerlens.sources.schemas import STATEMENT_KEY
-from ledgerlens.sources.versioned import VersionedTable
+from ledgerlens.sources.versioned import KeyedTable
 from ledgerlens.operators.upsert import upsert_latest
 from ledgerlens.sources.writers import write_csv, write_parquet
 
@@ -82,7 +82,7 @@ def labelled_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = build_panel(statements, enforcement, estimates)
     out = run_folder(spark, "labelled_panel")
     write_parquet(panel, f"{out}/panel_parquet", partition_by=["fyear"])
-    written = read_parquet(spark, f"{out}/panel_parquet").select(*panel.columns)
+    written = read_parquet(spark, f"{out}/panel_parquet", panel.schema).select(*panel.columns)
     write_csv(written, f"{out}/panel_csv")
     return written.select(*inputs.PANEL_SHOWN)
 
@@ -191,8 +191,8 @@ SELECT label, count(*) AS statements, count(DISTINCT gvkey) AS firms FROM ({PANE
 def statements_restatement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the statement deliveries into a persistent current-statements table that
     keeps, per statement key, the most recently loaded row."""
-    table = VersionedTable(spark, f"{run_folder(spark, 'current_statements')}/table")
-    current = upsert_latest(table, inputs.statements(spark, data_dir), STATEMENT_KEY, "loaded_at")
+    table = KeyedTable(spark, f"{run_folder(spark, 'current_statements')}/table", STATEMENT_KEY)
+    current = upsert_latest(table, inputs.statements(spark, data_dir), "loaded_at")
     return current.select(*inputs.STATEMENT_SHOWN)
 
 

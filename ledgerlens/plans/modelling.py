@@ -110,12 +110,16 @@ def tune_logistic(train: DataFrame) -> tuple[list[tuple[float, float | None]], f
     """Regularisation by validation AUC (ties to the larger value), then the threshold by
     validation F1 (ties to the higher).  Returns (candidates, reg, threshold)."""
     fit_part, valid = validation_split(train)
-    results = fit_candidates(lambda t, reg: fit_logistic(t, reg), LOGISTIC_GRID, fit_part, valid)
-    table = [(reg, auc) for reg, auc, _ in results]
-    best_reg, _, best_model = max(results, key=lambda r: (-1.0 if r[1] is None else r[1], r[0]))
-    if best_model is None:
+    table = fit_candidates(fit_logistic, LOGISTIC_GRID, fit_part, valid)
+    best_reg, _ = max(table, key=lambda r: (-1.0 if r[1] is None else r[1], r[0]))
+    if fit_part.isEmpty() or valid.isEmpty():
         # Nothing to validate on: every threshold ties, and ties go to the highest.
         return table, best_reg, max(THRESHOLD_GRID)
+    fit_part = training_layout(fit_part)
+    try:
+        best_model = fit_logistic(fit_part, best_reg)
+    finally:
+        fit_part.unpersist()
     probs = positive_probability(best_model.transform(valid)).select("label", "probability")
     f1s = probs.agg(*[
         F.struct(
@@ -138,8 +142,7 @@ def tune_forest(train: DataFrame) -> tuple[list[tuple[tuple[int, int], float | N
     """Forest size and depth by validation AUC (ties: fewer trees, then smaller depth)."""
     fit_part, valid = validation_split(train)
     grid = [(n, d) for n in FOREST_TREES_GRID for d in FOREST_DEPTH_GRID]
-    results = fit_candidates(lambda t, c: fit_forest(t, c[0], c[1], FOREST_SEED), grid, fit_part, valid)
-    table = [(c, auc) for c, auc, _ in results]
+    table = fit_candidates(lambda t, c: fit_forest(t, c[0], c[1], FOREST_SEED), grid, fit_part, valid)
     best = max(table, key=lambda r: (-1.0 if r[1] is None else r[1], -r[0][0], -r[0][1]))[0]
     return table, best
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import present
+from ledgerlens.operators.evaluate import area_under_roc_by
 from ledgerlens.operators.features import feature_columns, item_array, l1_normalize
-from ledgerlens.operators.ordered import ordered_running_sums
 from ledgerlens.plans import inputs
 from ledgerlens.plans.sql import PANEL_SQL
 from ledgerlens.session import run_folder
@@ -104,16 +104,12 @@ def item_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = inputs.panel(spark, data_dir)
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("item"), present(c).alias("value")) for c in STATEMENT_ITEMS]))
     values = panel.select("label", pairs.alias("p")).select("label", "p.item", "p.value").where("value is not null")
-    counts = values.groupBy("item", "value").agg(
-        F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg"))
-    running = ordered_running_sums(counts, "value", ["neg"], ["item"], max_groups=len(STATEMENT_ITEMS))
-    below = F.col("cum_neg") - F.col("neg") / 2
-    sums = running.groupBy("item").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.sum(F.col("pos") * below).alias("wins"))
+    found = area_under_roc_by(values, ["item"], "value", max_groups=len(STATEMENT_ITEMS))
     every = spark.createDataFrame([(c,) for c in STATEMENT_ITEMS], "item string")
-    p, n = F.coalesce("p", F.lit(0)), F.coalesce("n", F.lit(0))
+    rows = lambda c: F.coalesce(c, F.lit(0))
     out = run_folder(spark, "item_separation")
-    write_parquet(every.join(sums, "item", "left").select(
-        "item", p.alias("misstated_rows"), n.alias("other_rows"), F.when((p > 0) & (n > 0), F.col("wins") / p / n).alias("auc")), f"{out}/items")
+    write_parquet(every.join(found, "item", "left").select(
+        "item", rows("positives").alias("misstated_rows"), rows("negatives").alias("other_rows"), "auc"), f"{out}/items")
     found = read_parquet(spark, f"{out}/items")
     write_csv(found.orderBy(F.abs(F.col("auc") - 0.5).desc_nulls_last(), "item"), f"{out}/items_csv", single_file=True)
     return found
@@ -142,7 +138,7 @@ def statements_by_fiscal_year_partition(spark: SparkSession, data_dir: str) -> D
     panel = inputs.panel(spark, data_dir)
     path = f"{run_folder(spark, 'yearly_panel')}/panel"
     write_parquet(panel, path, partition_by=["fyear"])
-    return yearly_totals(read_parquet(spark, path, panel.schema))
+    return yearly_totals(read_parquet(spark, path, panel.schema).select(*panel.columns))
 
 
 def yearly_totals(panel: DataFrame) -> DataFrame:

@@ -22,11 +22,12 @@ from ledgerlens.operators.models import (
     training_layout,
 )
 from ledgerlens.operators.profile import kept_columns, sparse_column_decision
+from ledgerlens.operators.tables import unpack_vector
 from ledgerlens.operators.sampling import class_weights, split_by_key, split_rows_by_key
 from ledgerlens.plans import inputs
 from ledgerlens.plans.modelling import METRIC_COLUMNS
 from ledgerlens.session import run_folder
-from ledgerlens.sources.readers import read_table
+from ledgerlens.sources.readers import read_parquet, read_table
 from ledgerlens.sources.writers import write_parquet
 
 SOFTWARE_SIC = 7372
@@ -156,6 +157,22 @@ def kmeans_statement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clustered(_software_panel(spark, data_dir)).select(*inputs.ROW_ID, "label", "cluster")
 
 
+def cluster_item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean share of every item in each of the two statement clusters and over both.  The
+    clustered vectors are written as a table with one column per item."""
+    rows = _software_panel(spark, data_dir)
+    items = feature_columns(rows, ("rea",))
+    vectors = _clustered(rows).select(*inputs.ROW_ID, "label", "cluster", array_to_vector("norm").alias("_vector"))
+    path = f"{run_folder(spark, 'cluster_items')}/vectors"
+    write_parquet(unpack_vector(vectors, "_vector", items).drop("_vector"), path)
+    table = read_parquet(spark, path)
+    means = F.array(*[F.avg(f"`{c}`") for c in items]).alias("means")
+    overall = table.agg(means).scalar()
+    profile = table.groupBy("cluster").agg(F.count("*").alias("statements"), means).withColumn("overall", overall)
+    pairs = F.arrays_zip(F.array(*map(F.lit, items)).alias("item"), F.col("means").alias("mean_share"), F.col("overall").alias("overall_share"))
+    return profile.select("cluster", "statements", F.explode(pairs).alias("p")).select("cluster", "p.item", "statements", "p.mean_share", "p.overall_share")
+
+
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette (squared Euclidean) of the software industry's normalised
     [sale, cogs, ni, rect] vectors grouped by their true label."""

@@ -2,34 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import period_year, yyyymmdd_date
+from ledgerlens.operators.upsert import replace_rows
 from ledgerlens.sources.schemas import EPS_ESTIMATES
-from ledgerlens.sources.versioned import VersionedTable
+from ledgerlens.sources.versioned import KeyedTable
 from ledgerlens.streaming.feeds import read_feed, run_update_stream
 
 DAY_MICROS = 86_400_000_000.0
 
 
-def upsert_rows(table: VersionedTable, changed: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
-    """Replace the rows of the changed keys (NULL keys compare equal) and commit the
-    result as ``version``, merged from the newest committed version before it."""
-    latest = table.latest_version(below=version)
-    if latest is None:
-        return table.commit(changed, version)
-    current = table.read(latest)
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(changed[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(changed, cond, "left_anti")
-    return table.commit(kept.unionByName(changed.select(*current.columns)), version)
-
-
 def consensus_stream(
     spark: SparkSession,
     feed_folder: str,
@@ -41,9 +25,9 @@ def consensus_stream(
     streaming aggregation.
 
     Sums and counts live in the checkpointed state store (no watermark, so late
-    estimates are never dropped); each micro-batch upserts the keys it changed into the
-    versioned output table.  Restarts neither lose nor double-count estimates."""
-    table = VersionedTable(spark, f"{work_folder}/consensus")
+    estimates are never dropped); each micro-batch replaces the keys it changed in
+    the output table.  Restarts neither lose nor double-count estimates."""
+    table = KeyedTable(spark, f"{work_folder}/consensus", ["oftic", "fiscal_year"])
     stream = read_feed(spark, feed_folder, EPS_ESTIMATES, file_glob, max_files_per_trigger)
     agg = (
         stream.where(F.col("measure") == "EPS")
@@ -52,10 +36,7 @@ def consensus_stream(
         .agg(F.avg("value").alias("eps_avg_ibes"), F.count("value").alias("estimates"))
     )
 
-    def upsert(changed: DataFrame, epoch: int) -> None:
-        upsert_rows(table, changed, ["oftic", "fiscal_year"], epoch)
-
-    run_update_stream(agg, upsert, f"{work_folder}/_checkpoints/consensus", "consensus")
+    run_update_stream(agg, lambda changed, epoch: replace_rows(table, changed, epoch), f"{work_folder}/_checkpoints/consensus", "consensus")
     out = table.read()
     if out is None:
         return spark.createDataFrame([], "oftic string, fiscal_year int, eps_avg_ibes double, estimates bigint")
@@ -81,7 +62,7 @@ def late_estimates_stream(
     """Per measure: estimates received, those arriving more than ``late_after_days``
     after activation, their share and the longest delay, as a streaming aggregation
     with checkpointed state."""
-    table = VersionedTable(spark, f"{work_folder}/late_estimates")
+    table = KeyedTable(spark, f"{work_folder}/late_estimates", ["measure"])
     stream = read_feed(spark, feed_folder, EPS_ESTIMATES, file_glob, max_files_per_trigger)
     delay = estimate_delay_days()
     agg = stream.select("measure", delay.alias("delay")).groupBy("measure").agg(
@@ -90,10 +71,7 @@ def late_estimates_stream(
         F.max("delay").alias("max_delay_days"),
     )
 
-    def upsert(changed: DataFrame, epoch: int) -> None:
-        upsert_rows(table, changed, ["measure"], epoch)
-
-    run_update_stream(agg, upsert, f"{work_folder}/_checkpoints/late_estimates", "late_estimates")
+    run_update_stream(agg, lambda changed, epoch: replace_rows(table, changed, epoch), f"{work_folder}/_checkpoints/late_estimates", "late_estimates")
     out = table.read()
     if out is None:
         return spark.createDataFrame([], "measure string, rows bigint, late_rows bigint, late_share double, max_delay_days double")

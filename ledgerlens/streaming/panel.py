@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import period_year
 from ledgerlens.operators.integrate import attach_consensus, attach_enforcement
-from ledgerlens.operators.upsert import upsert_latest
+from ledgerlens.operators.upsert import replace_rows, upsert_latest
 from ledgerlens.sources.schemas import EPS_ESTIMATES, FIRM_STATEMENTS, STATEMENT_KEY
-from ledgerlens.sources.versioned import VersionedTable
-from ledgerlens.streaming.consensus import upsert_rows
+from ledgerlens.sources.versioned import KeyedTable
 from ledgerlens.streaming.feeds import read_feed, run_batches
 
 
-def merge_consensus_sums(table: VersionedTable, estimates: DataFrame, version: int) -> DataFrame:
-    """Add a batch's EPS value sums and counts per (ticker, period-end year) to the
-    running totals and commit them as ``version`` (merged from the newest committed
-    version before it, so replays are idempotent).  NULL keys form their own groups."""
+def add_consensus_sums(table: KeyedTable, estimates: DataFrame, version: int) -> DataFrame:
+    """Add a batch's EPS value sums and counts per (ticker, period-end year) to the running
+    totals and return these.  NULL keys form their own groups."""
     part = (
         estimates.where(F.col("measure") == "EPS")
         .select("oftic", period_year("fpedats").alias("fiscal_year"), "value")
         .groupBy("oftic", "fiscal_year")
         .agg(F.sum("value").alias("value_sum"), F.count("value").alias("value_count"))
     )
-    latest = table.latest_version(below=version)
-    combined = part if latest is None else table.read(latest).unionByName(part)
-    totals = combined.groupBy("oftic", "fiscal_year").agg(
-        F.sum("value_sum").alias("value_sum"), F.sum("value_count").alias("value_count")
-    )
-    return table.commit(totals, version)
+
+    def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+        both = rows if current is None else current.unionByName(rows)
+        return both.groupBy(*table.keys).agg(F.sum("value_sum").alias("value_sum"), F.sum("value_count").alias("value_count"))
+
+    table.update(part, merge, version)
+    totals = table.read()
+    return part if totals is None else totals
 
 
 def consensus_from_sums(sums: DataFrame) -> DataFrame:
@@ -56,12 +56,12 @@ def panel_refresh_stream(
     into the current-statements table, (2) adds the estimates to the consensus totals,
     (3) recomputes the panel rows of the affected statements only - those delivered in
     the batch and those whose ticker and year gained estimates - and (4) upserts them by
-    statement key.  All three tables are versioned by epoch, so a replayed batch rewrites
-    the same versions.  An estimate arriving after its statement still updates the row.
+    statement key.  Each table rewrites only the parts that a batch touches, and a replayed
+    batch gives the same rows.  An estimate arriving after its statement still updates the row.
     """
-    current_t = VersionedTable(spark, f"{work_folder}/current_statements")
-    sums_t = VersionedTable(spark, f"{work_folder}/consensus_sums")
-    panel_t = VersionedTable(spark, f"{work_folder}/panel")
+    current_t = KeyedTable(spark, f"{work_folder}/current_statements", STATEMENT_KEY)
+    sums_t = KeyedTable(spark, f"{work_folder}/consensus_sums", ["oftic", "fiscal_year"])
+    panel_t = KeyedTable(spark, f"{work_folder}/panel", STATEMENT_KEY)
     stmt_type = F.struct(*[F.col(f"`{f.name}`") for f in FIRM_STATEMENTS.fields]).alias("stmt")
     est_type = F.struct(*[F.col(f"`{f.name}`") for f in EPS_ESTIMATES.fields]).alias("est")
     s = read_feed(spark, statements_folder, FIRM_STATEMENTS, statements_glob, max_files_per_trigger).select(
@@ -78,8 +78,8 @@ def panel_refresh_stream(
         try:
             stmts = batch.where(F.col("stmt").isNotNull()).select("stmt.*")
             ests = batch.where(F.col("est").isNotNull()).select("est.*")
-            current = upsert_latest(current_t, stmts, STATEMENT_KEY, "loaded_at", version=epoch)
-            sums = merge_consensus_sums(sums_t, ests, epoch)
+            current = upsert_latest(current_t, stmts, "loaded_at", version=epoch)
+            sums = add_consensus_sums(sums_t, ests, epoch)
             delivered = stmts.select(*STATEMENT_KEY).distinct()
             touched = ests.where(F.col("measure") == "EPS").select(
                 F.col("oftic").alias("_tic"), period_year("fpedats").alias("_year")
@@ -89,7 +89,7 @@ def panel_refresh_stream(
             affected = by_key.unionByName(by_eps).distinct()
             rows = attach_consensus(attach_enforcement(affected, keys), consensus_from_sums(sums))
             rows = rows.select(*current.columns, "eps_avg_ibes", "label")
-            upsert_rows(panel_t, rows, STATEMENT_KEY, epoch)
+            replace_rows(panel_t, rows, epoch)
         finally:
             batch.unpersist()
 

@@ -116,18 +116,43 @@ def test_delay_ignores_daylight_saving(spark):
 
 def test_upsert_in_batches_and_replayed_versions_match_one_merge(spark, sf001):
     from ledgerlens.operators.upsert import upsert_latest
-    from ledgerlens.sources.versioned import VersionedTable
+    from ledgerlens.sources.versioned import KeyedTable
 
     s = inputs.statements(spark, sf001)
-    table = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='upsert-')}/current")
+    table = KeyedTable(spark, f"{tempfile.mkdtemp(prefix='upsert-')}/current", STATEMENT_KEY)
     years = F.year("loaded_at")
     batches = [s.where(years < 2000), s.where(years.between(2000, 2007)), s.where((years > 2007) | years.isNull())]
     for v, b in enumerate(batches):
-        upsert_latest(table, b, STATEMENT_KEY, "loaded_at", version=v)
+        upsert_latest(table, b, "loaded_at", version=v)
     # A run stopped after committing version 1 and restarted replays version 1, then 2.
-    upsert_latest(table, batches[1], STATEMENT_KEY, "loaded_at", version=1)
-    final = upsert_latest(table, batches[2], STATEMENT_KEY, "loaded_at", version=2)
+    upsert_latest(table, batches[1], "loaded_at", version=1)
+    final = upsert_latest(table, batches[2], "loaded_at", version=2)
     expected = merge_latest(None, s, STATEMENT_KEY, "loaded_at")
     cols = inputs.STATEMENT_SHOWN
     assert final.count() == expected.count()
     assert _rows(final, cols) == _rows(expected, cols)
+
+
+def test_an_update_rewrites_only_the_parts_it_touches(spark):
+    import os
+
+    from ledgerlens.operators.upsert import upsert_latest
+    from ledgerlens.sources.versioned import KeyedTable
+
+    root = tempfile.mkdtemp(prefix="upsert-")
+    table = KeyedTable(spark, root, ["k"], parts=8)
+    assert table.read() is None
+    rows = spark.range(200).select(F.col("id").alias("k"), F.lit(1).alias("at"), F.lit("first").alias("v"))
+    upsert_latest(table, rows, "at")
+    before = table.files()
+    stamps = {p: sorted((f, os.stat(f"{d}/{f}").st_mtime_ns) for f in os.listdir(d)) for p, d in before.items()}
+    one = spark.createDataFrame([(5, 2, "second"), (None, 1, "no key")], "k long, at int, v string")
+    for _ in range(2):  # the second time is a replay
+        got = upsert_latest(table, one, "at", version=1)
+        assert {r.k: r.v for r in got.collect()} == {k: "first" for k in range(200)} | {5: "second", None: "no key"}
+        assert got.count() == 201
+    kept = {p for p, d in table.files().items() if before.get(p) == d}
+    assert len(before) == 8 and len(kept) >= 6
+    assert all(sorted((f, os.stat(f"{before[p]}/{f}").st_mtime_ns) for f in os.listdir(before[p])) == stamps[p] for p in kept)
+    upsert_latest(table, one.limit(0), "at")
+    assert table.read().count() == 201
