@@ -77,8 +77,8 @@ def over_groups(rows: DataFrame, keys: list[str], compare: Callable[[pd.DataFram
 class Forest:
     """Joins members of a group into sets, keeping the links that did it."""
 
-    def __init__(self, size: int):
-        self.root = np.arange(size)
+    def __init__(self, size: int, root: np.ndarray | None = None):
+        self.root = np.arange(size) if root is None else root
         self.links: list[tuple[int, int]] = []
 
     def join(self, i: int, j: int) -> None:

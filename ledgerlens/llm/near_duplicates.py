@@ -73,14 +73,31 @@ class SetSketch:
         return np.take_along_axis(tries, likelihood.argmax(axis=0)[None], 0)[0]
 
 
-def linked(members: pd.DataFrame, sketch: SetSketch, percent: int, slack: float) -> pd.DataFrame:
-    """Links that join all members connected by pairs as alike as ``percent``, of one block
-    or between two."""
+def links_to_first(members: pd.DataFrame, sketch: SetSketch, percent: int, slack: float) -> pd.DataFrame:
+    """The links of the member marked ``first`` with the others."""
+    first = members["first"].to_numpy()
+    one, rest = members[first].iloc[0], members[~first]
+    own, sizes = np.frombuffer(one["shingles"], np.uint64), rest["shingles"].str.len().to_numpy() // 8
+    registers = np.frombuffer(b"".join(rest["registers"]), np.uint16).reshape(len(rest), -1)
+    alike = sketch.similarity(np.frombuffer(one["registers"], np.uint16), registers, len(own), sizes) if len(rest) else np.empty(0)
+    found = []
+    for k in np.flatnonzero(alike >= percent / 100 - slack).tolist():
+        other = np.frombuffer(rest["shingles"].iat[k], np.uint64)
+        both = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum())
+        if 100 * both >= percent * (len(own) + len(other) - both):
+            found.append(rest["id"].iat[k])
+    return pd.DataFrame({"a": one["id"], "b": found}, dtype="int64")
+
+
+def linked(members: pd.DataFrame, sketch: SetSketch, rows: int, percent: int, slack: float) -> pd.DataFrame:
+    """Links that join the members' components wherever a pair is as alike as ``percent``, of
+    one block or between two.  Pairs that meet in an earlier band are left to that."""
     ids, n = members["id"].to_numpy(), len(members)
-    if n < 2:
+    roots = np.unique(members["component"].to_numpy(), return_inverse=True)[1]
+    if n < 2 or not roots.any():
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
-    sizes = np.array([len(s) for s in sets])
+    sizes, band = np.array([len(s) for s in sets]), members["band"].iat[0]
     registers = np.frombuffer(b"".join(members["registers"]), np.uint16).reshape(n, -1)
     side = members["block"].to_numpy() != members["left"].to_numpy()
     across = members["left"].iat[0] != members["right"].iat[0]
@@ -94,13 +111,15 @@ def linked(members: pd.DataFrame, sketch: SetSketch, percent: int, slack: float)
         row[shared[own[found[own] > 1]]] = True
         bits[i] = np.packbits(row).view(np.uint64)
 
-    forest = Forest(n)
+    forest = Forest(n, roots)
     for i in range(1, n):
         fit = (forest.root[:i] != forest.root[i]) & (100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i]))
         if across:
             fit &= side[:i] != side[i]
         others = np.flatnonzero(fit)
-        others = others[(registers[others] == registers[i]).mean(axis=1) >= percent / 100 - 2 * slack]
+        same = registers[others] == registers[i]
+        earlier = same[:, : band * rows].reshape(len(others), band, rows).all(axis=2).any(axis=1)
+        others = others[~earlier & (same.mean(axis=1) >= percent / 100 - 2 * slack)]
         if not len(others):
             continue
         alike = sketch.similarity(registers[i], registers[others], sizes[i], sizes[others])
@@ -123,8 +142,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 20, rows: i
     ``percent`` or more; a component is the smallest doc_id that links reach, and the
     document of that id is kept.  Documents with equal sets share one sketch.  Sketches that
     agree in a band of registers meet in a bucket; there the likelihood of the registers
-    picks pairs and whole sets confirm them.  Buckets of the same documents are compared
-    once, large ones in pairs of blocks.
+    picks pairs and whole sets confirm them.  First all of a bucket are compared with one of
+    it, another in each band, which joins most of a large group of copies.  Only buckets that
+    still hold several components are then compared in pairs across these, large ones block
+    by block.
 
     Texts without words are linked with nothing.  Rows without a doc_id belong to the
     component of an equal text, if any, and are not kept.  Rows that share a doc_id count
@@ -155,12 +176,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 20, rows: i
     first = spark.read.parquet(f"{folder}/first")
 
     distinct = described.join(first.select(F.col("digest").alias("_d"), "id"), (F.col("digest") == F.col("_d")) & (F.col("doc_id") == F.col("id")))
-    keyed = distinct.select("id", "n_shingles", F.explode("keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(
-        F.count("*").alias("n"), F.sum("n_shingles").alias("words"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")).filter("n > 1")
-    parts = F.ceil(F.greatest(F.max("n") / block_docs, F.max("words") / block_shingles)).cast("long")
-    buckets = buckets.groupBy("n", "who").agg(F.min("key").alias("key"), parts.alias("parts"))
-    keyed.select("id", "key").join(buckets.select("key", "parts"), "key").distinct().write.parquet(f"{folder}/members")
+    keyed = distinct.select("id", "n_shingles", F.posexplode("keys").alias("band", "key"))
+    buckets = keyed.groupBy("band", "key").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("words"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"),
+        F.min_by("id", F.xxhash64("id", "band")).alias("one")).filter("n > 1")
+    parts = F.ceil(F.greatest(F.col("n") / block_docs, F.col("words") / block_shingles)).cast("long")
+    buckets = buckets.withColumn("parts", parts)
+    keyed.select("id", "band", "key").join(buckets, ["band", "key"]).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
     def sets(batches):
@@ -171,9 +193,25 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 20, rows: i
     wanted = members.select("id").distinct().join(distinct.select("id", "registers", F.col("digest").alias("_digest")), "id")
     texts = texts.join(wanted, F.col("doc_id") == F.col("id")).select("id", "registers", "text")
     texts.mapInPandas(sets, "id long, registers binary, shingles binary").write.parquet(f"{folder}/sets")
-    paired = in_block_pairs(members, "key", "parts").join(spark.read.parquet(f"{folder}/sets"), "id")
-    compare = lambda group: linked(group, sketch, percent, slack)
-    components = connected_components(over_groups(paired, ["key", "left", "right"], compare, "a long, b long"))
+    sets = spark.read.parquet(f"{folder}/sets")
+    part = F.pmod(F.xxhash64("id"), "parts")
+    pairs = members.filter("id <> one").select("one", "id", "parts").distinct()  # whatever the band
+    sizes = pairs.groupBy("one").agg(F.max("parts").alias("parts"))
+    stars = pairs.drop("parts").join(sizes, "one").select("one", part.alias("part"), "id", F.lit(False).alias("first")).unionByName(
+        sizes.select("one", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("one").alias("id"), F.lit(True).alias("first")))
+    near = over_groups(stars.join(sets, "id"), ["one", "part"], lambda group: links_to_first(group, sketch, percent, slack), "a long, b long")
+    components = connected_components(near)
+
+    joined = members.join(components.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left") \
+        .withColumn("component", F.coalesce("component", "id")).drop("_id")
+    open_buckets = joined.filter("n > 2").groupBy("band", "key", "n", "who").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .filter("low < high").groupBy("n", "who").agg(F.min(F.struct("band", "key")).alias("b")).select("b.*")  # of equal buckets, the first
+    joined.join(open_buckets, ["band", "key"]).select("id", "band", "key", "parts", "component").write.parquet(f"{folder}/open")
+    rest = spark.read.parquet(f"{folder}/open")
+    if not rest.isEmpty():
+        paired = in_block_pairs(rest, "key", "parts").join(sets, "id")
+        more = over_groups(paired, ["band", "key", "left", "right"], lambda group: linked(group, sketch, rows, percent, slack), "a long, b long")
+        components = connected_components(more.unionByName(components.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     grouped = first.join(components.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left") \
         .filter("copies > 1 or component is not null").select(F.col("digest").alias("_d"), F.coalesce("component", "id").alias("_component"))
