@@ -46,7 +46,7 @@ def personal_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passages_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of 50 or more words that stands in several documents, place by place."""
+    """Every passage of over 50 words that stands in several documents, place by place."""
     return repeated_passages(table(spark, data_dir, "documents"))
 
 

@@ -81,9 +81,21 @@ def search_ranges(units: np.ndarray, lists: list[np.ndarray], reach: float) -> n
     return seen
 
 
+def in_earlier_shards(members: pd.DataFrame) -> np.ndarray:
+    """For each member, a 1 for each of its shards before this one, among all such."""
+    earlier = [[] if s is None else [t for t in s if t < own] for s, own in zip(members["shards"], members["shard"])]
+    place = {t: k for k, t in enumerate(sorted(set().union(*earlier)))}
+    table = np.zeros((len(members), len(place)), np.float32)
+    for i, some in enumerate(earlier):
+        table[i, [place[t] for t in some]] = 1
+    return table
+
+
 def shard_links(members: pd.DataFrame, least: float, degree: int) -> pd.DataFrame:
-    """For each home vector of a shard, how many vectors it is linked with, and one that
-    joins it to the rest of its component here."""
+    """For each vector of a shard, how many vectors it is linked with that no earlier shard
+    holds together with it, and one that joins it to the rest of its component here.
+
+    So the counts of all shards add up to the size of a vector's united neighbour lists."""
     units, n = unit_rows(members["embedding"]), len(members)
     reach = np.sqrt(2 - 2 * least) * (1 + 1e-9)
     found = search_ranges(units, pruned_lists(units, reach, degree), reach)
@@ -95,35 +107,36 @@ def shard_links(members: pd.DataFrame, least: float, degree: int) -> pd.DataFram
     side = members["block"].to_numpy()
     if members["left"].iat[0] != members["right"].iat[0]:
         links &= side[:, None] != side
-    home, copies, ids = members["home"].to_numpy(bool), members["copies"].to_numpy(), members["id"].to_numpy()
+    copies, ids, earlier = members["copies"].to_numpy(), members["id"].to_numpy(), in_earlier_shards(members)
+    n_links = np.concatenate([
+        (links[k : k + 512] & (earlier[k : k + 512] @ earlier.T == 0)) @ copies for k in range(0, n, 512)]).astype(np.int64)
     forest = Forest(n)
     for i in range(n):
         others = np.flatnonzero(links[i])
         while len(others := others[forest.root[others] != forest.root[i]]):
             forest.join(i, int(others[0]))
     joined = np.array(forest.links, np.int64).reshape(-1, 2)
-    counts = pd.DataFrame({"a": ids[home], "b": -1, "n": (links[home] @ copies).astype(np.int64)})
+    counts = pd.DataFrame({"a": ids, "b": -1, "n": n_links})
     return pd.concat([counts[counts["n"] > 0], pd.DataFrame({"a": ids[joined[:, 0]], "b": ids[joined[:, 1]], "n": 0})]).astype({"b": "int64"})
 
 
 def cut_shards(vectors: DataFrame, limit: int, fan: int, margin: float, folder: str) -> DataFrame:
-    """``vectors`` with their ``shard``, each in one as its home.
+    """``vectors`` once for each ``shard`` that they are in.
 
     Shards above ``limit`` are cut around ``fan`` of their vectors, and what lies nearly as
     near to another as to the nearest goes there too.  Shards that no longer shrink, such
     as many near copies, stay as they are."""
     spark, k = vectors.sparkSession, 0
-    vectors = vectors.withColumn("shard", F.xxhash64("label")).withColumn("home", F.lit(True)).withColumn("before", F.lit(1 << 62))
+    vectors = vectors.withColumn("shard", F.xxhash64("label")).withColumn("before", F.lit(1 << 62))
     settled = None
 
-    @F.pandas_udf("array<struct<part: int, home: boolean>>")
+    @F.pandas_udf("array<int>")
     def nearest(embedding: pd.Series, pivots: pd.Series) -> pd.Series:
         out = []
         for v, p in zip(embedding, pivots):
             p = unit_rows(p)
             alike = p @ (np.asarray(v, np.float64) / np.linalg.norm(np.asarray(v, np.float64)))
-            near = np.flatnonzero(alike >= alike.max() - margin)
-            out.append([(int(i), bool(i == alike.argmax())) for i in near])
+            out.append(np.flatnonzero(alike >= alike.max() - margin).astype(np.int32))
         return pd.Series(out)
 
     while True:
@@ -140,8 +153,7 @@ def cut_shards(vectors: DataFrame, limit: int, fan: int, margin: float, folder:
         pivots = cut.filter(chance < 4 * fan / F.col("size")).groupBy("_shard") \
             .agg(F.slice(F.sort_array(F.collect_list(F.struct(F.xxhash64("id").alias("h"), "embedding"))), 1, fan)["embedding"].alias("pivots"))
         parts = cut.join(pivots.withColumnRenamed("_shard", "_p"), F.col("shard") == F.col("_p")).withColumn("part", F.explode(nearest("embedding", "pivots")))
-        vectors = parts.select("id", "label", "embedding", "copies", F.xxhash64("shard", "part.part").alias("shard"),
-                               (F.col("home") & F.col("part.home")).alias("home"), F.col("size").alias("before"))
+        vectors = parts.select("id", "label", "embedding", "copies", F.xxhash64("shard", "part").alias("shard"), F.col("size").alias("before"))
 
 
 def audit_recall(vectors: DataFrame, counts: DataFrame, least: float, sample: int) -> float:
@@ -196,7 +208,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, limit: int = 8192, fan
     while True:
         shards = cut_shards(distinct, limit, fan, margin, f"{folder}/{tries}")
         parts = shards.groupBy("shard").agg(F.when(F.count("*") <= limit, 1).otherwise(F.ceil(2 * F.count("*") / limit)).cast("long").alias("parts"))
-        paired = in_block_pairs(shards.join(parts, "shard"), "shard", "parts")
+        several = shards.groupBy("id").agg(F.collect_set("shard").alias("shards")).filter(F.size("shards") > 1)
+        paired = in_block_pairs(shards.join(parts, "shard").join(several, "id", "left"), "shard", "parts")
         over_groups(paired, ["shard", "left", "right"], lambda group: shard_links(group, least, degree), "a long, b long, n long") \
             .write.parquet(f"{folder}/{tries}/links")
         links = spark.read.parquet(f"{folder}/{tries}/links")

@@ -4,7 +4,9 @@ near a sensitive word that a primed compressor cannot shorten."""
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 
 import pandas as pd
 import zstandard
@@ -18,8 +20,19 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
-SENSITIVE = re.compile(r"key|secret|token|passw|pwd|credential|auth|bearer|private|signature|certificate", re.IGNORECASE)
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
+SENSITIVE = re.compile(r"key|secret|token|passw|pwd|credential|auth(?!or)|bearer|private|signature|certificate", re.IGNORECASE)
+#: Keys of tables, which are no secrets.
+HARMLESS = re.compile(r"(?:primary|foreign|unique|sort|partition|cluster|public)[ _-]?key", re.IGNORECASE)
+#: Words, alone or joined by marks, and numbers: under ``TELLING`` characters nothing tells these from chosen letters.
+PLAIN = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)?(?:[+/_=-]++|$))++|[0-9+/_=-]++")
+TELLING = 20
+#: Names such as ``nameOfThing`` and ``name_of_thing``; chance strings hardly ever fall into words so.
+JOINED = re.compile(r"[A-Z]?[a-z]{2,}+(?:[A-Z][a-z]{2,}+)+|(?:[a-z]{2,}+|[A-Z]{2,}+)(?:[_/-](?:[a-z]{2,}+|[A-Z]{2,}+))+")
+#: Alphabets from the narrowest on; a string is compared with a chance one of the first that has all its characters.
+ALPHABETS = [string.digits, string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_lowercase, string.ascii_uppercase,
+             string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase, string.ascii_letters,
+             string.digits + string.ascii_letters, string.digits + string.ascii_letters + "+/_=-"]
 
 #: Names that code and settings are full of; a string made of them is no secret.
 IDENTIFIERS = (
@@ -50,9 +63,13 @@ class Novelty:
         self.compressor = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False)
 
     def __call__(self, around: str, candidate: str) -> float:
-        """Bytes added for each byte of ``candidate``."""
+        """Bytes that ``candidate`` adds, as a share of what chance strings of its length and
+        alphabet add there."""
         size = lambda text: len(self.compressor.compress(text.encode()))
-        return (size(around + candidate) - size(around)) / len(candidate)
+        alphabet = next(a for a in ALPHABETS if set(candidate) <= set(a))
+        chance, alone = random.Random(candidate), size(around)
+        usual = sum(size(around + "".join(chance.choices(alphabet, k=len(candidate)))) - alone for _ in range(3)) / 3
+        return (size(around + candidate) - alone) / max(usual, 1)
 
 
 def find_secrets(text: str, novelty: Novelty, least: float, reach: int) -> list[tuple[int, int, int]]:
@@ -64,10 +81,12 @@ def find_secrets(text: str, novelty: Novelty, least: float, reach: int) -> list[
     base = list(spans)
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        before = text[max(0, start - reach) : start]
-        if not SENSITIVE.search(before) or any(s < end and start < e for s, _, e in base):
+        before, after = text[max(0, start - reach) : start], text[end : end + reach]
+        if (end - start < TELLING and PLAIN.fullmatch(m[0])) or JOINED.fullmatch(m[0]) or not SENSITIVE.search(HARMLESS.sub("", before + "\n" + after)):
             continue
-        if novelty(before + text[end : end + reach], m[0]) >= least:
+        if any(s < end and start < e for s, _, e in base):
+            continue
+        if novelty(before + after, m[0]) >= least:
             spans.append((start, 3, end))
     return sorted(spans)
 
@@ -79,9 +98,11 @@ def scan_secrets(docs: DataFrame, identifiers: str = IDENTIFIERS, least: float =
     """Secrets of every document in ``docs`` (doc_id, text): how many of each kind, their
     spans as ``kind:start:end``, and a digest of those that patterns alone find.
 
-    A string of 20 or more characters with letters and digits is a secret of kind ``novel`` if a sensitive word
-    stands at most ``reach`` characters before it and it adds ``least`` or more bytes for
-    each of its own to the compressed surroundings; the compressor knows ``identifiers``.
+    A string of 8 or more characters is a secret of kind ``novel`` if a sensitive word stands
+    at most ``reach`` characters before or after it, and it adds at least ``least`` of the bytes
+    to the compressed surroundings that chance strings of its length and alphabet add; the
+    compressor knows ``identifiers``.  Names made of
+    joined words are left out, and under 20 characters words and numbers, too.
     A null text counts as empty; every row has a result, repeated ones included."""
 
     @F.pandas_udf(FOUND)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import uuid
 from itertools import combinations
 
 import numpy as np
@@ -107,6 +108,18 @@ def test_secrets_by_kind_and_place(spark):
     assert got[2].spans == got[3].spans == got[5].spans == ""
 
 
+def test_chance_strings_of_any_form_are_found(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"  # the strings below are made up
+    forms = {"mixed": (letters + letters.upper() + "0123456789", 10), "letters": (letters + letters.upper(), 24), "long": (letters.upper() + "0123456789", 200), "hex": ("0123456789abcdef", 31)}
+    texts = [" ".join(["the credential", "".join(RNG.choices(a, k=n)), "was used"]) for a, n in forms.values() for _ in range(40)]
+    texts += [t.replace("credential", "string").replace("used", "a credential") for t in texts]
+    found = [r.n_novel for r in scan_secrets(frame(spark, list(enumerate(texts)))).collect()]
+    assert sum(n == 1 for n in found) >= 0.95 * len(texts)
+    dull = ["the primary key " + str(uuid.UUID(int=RNG.getrandbits(128))) for _ in range(40)]
+    dull += ["the secret organisation of well-known private individuals", "token 2024-01-02 12345678", "auth " + "-" * 19, "password_reset_token getPrivateKeyFromConfig"]
+    assert not any(r.n_novel for r in scan_secrets(frame(spark, list(enumerate(dull)))).collect())
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     texts = {i: f"Mr. John Smith{chr(97 + i % 26)} at +1 (988) 555-{1000 + i} or user{i}@mail.example.com" for i in range(60)}  # made up
     texts |= {100: texts[0], 101: None, 102: "", 103: "nothing 5 here"}
@@ -187,3 +200,14 @@ def test_network_learns_on_held_out_texts(spark):
     held_out = [i for i in got if i % 3 == 0 and i < 5000]
     assert sum((got[i] >= 0.5) == (i < 1000) for i in held_out) > 0.95 * len(held_out)
     assert got[5000] == got[5001] and 0 <= got[5000] <= 1
+
+
+def test_links_across_many_shards_are_counted_once(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(30, 8))
+    units = base[np.arange(900) % 30] + rng.normal(size=(900, 8)) * 0.09
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    near = units @ units.T >= 0.98
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int").repartition(3)
+    got = {r.vec_id: r.n_links for r in near_vectors(vectors, limit=60, fan=6, recall=1.0, audited=900).collect()}
+    assert got == {i: int(row.sum()) - 1 for i, row in enumerate(near)}
