@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import FLOATING, field_types, numeric_columns
-from ledgerlens.operators.ordered import bucket_offsets, bucketize
 from ledgerlens.session import cut_lineage
 
 
@@ -76,89 +75,56 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)").where("value IS NOT NULL")
 
 
-def value_multiplicities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value, cnt): each column's distinct present values with their
-    multiplicities, computed once and checkpointed.  Every exact statistic of a column
-    follows from this table, which is never larger than the present values and much
-    smaller when values repeat."""
-    long = _long_values(df, columns)
-    return cut_lineage(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
+# The rank error of a quantile sketch is at most one in so many rows.
+SKETCH_ACCURACY = 10_000
+# Ranks on either side of a quantile within which its value must lie, as a share of the rows.
+SKETCH_MARGIN = 0.001
+
+
+def column_moments(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Count, mean, sample deviation, min and max per column over its present values, and
+    ``ranges``: for each of ``probs`` a lower and an upper bound of that quantile.
+
+    One pass with aggregates merged across tasks; no value is shuffled."""
+    around = [min(max(p + d, 0.0), 1.0) for p in probs for d in (-SKETCH_MARGIN, SKETCH_MARGIN)]
+    bounds = F.percentile_approx("value", around, SKETCH_ACCURACY)
+    # A column of few values is looked at whole.
+    few = F.count("value") < SKETCH_ACCURACY
+    ranges = F.array(*[
+        F.struct(F.lit(float(p)).alias("p"), F.when(~few, bounds[2 * i]).alias("low"), F.when(~few, bounds[2 * i + 1]).alias("high"))
+        for i, p in enumerate(probs)])
+    return _long_values(df, columns).groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"), ranges.alias("ranges"))
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    counts: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], moments: DataFrame | None = None) -> DataFrame:
     """Exact percentiles with linear interpolation between the values at zero-based
     positions floor(p(n-1)) and ceil(p(n-1)) of each column's sorted present values.
 
-    A selection, not a sort: values are reduced to (column, value, multiplicity) and cut
-    into buckets at approximate quantiles; bucket totals (a small table) show which
-    bucket holds each target position, and only the values of those buckets are ranked.
+    A selection, not a sort: only values between the bounds of a quantile are shuffled and
+    ranked, some thousandths of the rows, while those below are merely counted.
     Returns (column_name, p, value).
     """
-    distinct = counts if counts is not None else value_multiplicities(df, columns)
-    bucketed = bucketize(distinct, "value", ["column_name"], buckets=buckets, max_groups=len(columns))
-    offsets = bucket_offsets(bucketed, ["cnt"], ["column_name"])
-    n = offsets.groupBy("column_name").agg(F.sum("_tot_cnt").alias("n"))
-    targets = n.select(
-        "column_name",
-        F.explode(F.array(*[
-            F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("n") - 1)).alias("pos")) for p in probs
-        ])).alias("t"),
-    ).select("column_name", "t.p", "t.pos")
-    targets = targets.select(
-        "column_name", "p", "pos", F.floor("pos").cast("bigint").alias("lo"), F.ceil("pos").cast("bigint").alias("hi")
-    )
-    wanted = targets.select("column_name", F.explode(F.array("lo", "hi")).alias("k")).distinct()
-    # The bucket of each wanted position: both sides are small (columns x buckets).
-    located = wanted.join(offsets, "column_name").where(
-        (F.col("k") >= F.col("_off_cnt")) & (F.col("k") < F.col("_off_cnt") + F.col("_tot_cnt"))
-    ).select("column_name", "_bucket", "k", "_off_cnt")
-    chosen = F.broadcast(located.select("column_name", "_bucket", "_off_cnt").distinct())
-    w = Window.partitionBy("column_name", "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bucketed.join(chosen, ["column_name", "_bucket"], "inner").select(
-        "column_name", "_bucket", "value", "cnt", (F.col("_off_cnt") + F.sum("cnt").over(w)).alias("cum_cnt")
-    )
-    hits = ranked.join(F.broadcast(located.select("column_name", "_bucket", "k")), ["column_name", "_bucket"]).where(
-        (F.col("k") >= F.col("cum_cnt") - F.col("cnt")) & (F.col("k") < F.col("cum_cnt"))
-    ).select("column_name", "k", "value")
-    lo = hits.select("column_name", F.col("k").alias("lo"), F.col("value").alias("v_lo"))
-    hi = hits.select("column_name", F.col("k").alias("hi"), F.col("value").alias("v_hi"))
-    return (
-        targets.join(lo, ["column_name", "lo"], "left").join(hi, ["column_name", "hi"], "left")
-        .select(
-            "column_name", "p",
-            (F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("value"),
-        )
-    )
-
-
-def moments_from_counts(counts: DataFrame) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max per column from
-    (column_name, value, cnt), with the two-pass formula for the deviation."""
-    first = counts.groupBy("column_name").agg(
-        F.sum("cnt").alias("count"),
-        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    spread = counts.join(F.broadcast(first.select("column_name", "mean")), "column_name").groupBy("column_name").agg(
-        F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("ss")
-    )
-    return first.join(spread, "column_name").select(
-        "column_name", "count", "mean",
-        F.when(F.col("count") >= 2, F.sqrt(F.col("ss") / (F.col("count") - 1))).alias("stddev"),
-        "min", "max",
-    )
+    moments = cut_lineage(column_moments(df, columns, probs)) if moments is None else moments
+    targets = moments.select("column_name", "count", F.explode("ranges").alias("r")).select(
+        "column_name", "r.*", (F.col("r.p") * (F.col("count") - 1)).alias("pos"))
+    # One row per column and quantile: broadcast.
+    near = _long_values(df, columns).join(F.broadcast(targets), "column_name").where("high IS NULL OR value <= high")
+    counts = near.groupBy("column_name", "p", "pos", F.when(F.expr("low IS NULL OR value >= low"), F.col("value")).alias("value")).agg(F.count("*").alias("cnt"))
+    upto = F.sum("cnt").over(Window.partitionBy("column_name", "p").orderBy(F.asc_nulls_first("value")))
+    ranked = counts.withColumn("_end", upto).withColumn("_start", F.col("_end") - F.col("cnt"))
+    at = lambda k: F.max(F.when((k >= F.col("_start")) & (k < F.col("_end")), F.col("value")))
+    ends = ranked.groupBy("column_name", "p", "pos").agg(at(F.floor("pos")).alias("v_lo"), at(F.ceil("pos")).alias("v_hi"))
+    return ends.select("column_name", "p", (F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))).alias("value"))
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count of present values, mean, sample deviation, min, exact quartiles and max of
-    each numeric column (NULL and NaN are missing), all from one checkpointed table of
-    value multiplicities."""
+    each numeric column (NULL and NaN are missing)."""
     columns = list(columns) if columns is not None else numeric_columns(df)
-    counts = value_multiplicities(df, columns)
-    moments = moments_from_counts(counts)
-    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75], counts=counts)
+    moments = cut_lineage(column_moments(df, columns))
+    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75], moments)
     qwide = q.groupBy("column_name").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
