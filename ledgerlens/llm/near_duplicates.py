@@ -179,9 +179,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 20, rows: i
     keyed = distinct.select("id", "n_shingles", F.posexplode("keys").alias("band", "key"))
     buckets = keyed.groupBy("band", "key").agg(
         F.count("*").alias("n"), F.sum("n_shingles").alias("words"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"),
-        F.min_by("id", F.xxhash64("id", "band")).alias("one")).filter("n > 1")
+        F.min("id").alias("least"), F.min_by("id", F.xxhash64("id", "band")).alias("any")).filter("n > 1")
     parts = F.ceil(F.greatest(F.col("n") / block_docs, F.col("words") / block_shingles)).cast("long")
-    buckets = buckets.withColumn("parts", parts)
+    # Small buckets of the same documents in several bands then make the same pairs.
+    one = F.when(F.col("n") > 16, F.col("any")).otherwise(F.col("least"))
+    buckets = buckets.withColumn("parts", parts).withColumn("one", one).drop("least", "any")
     keyed.select("id", "band", "key").join(buckets, ["band", "key"]).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
