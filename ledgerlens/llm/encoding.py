@@ -81,6 +81,6 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(spec: str) -> ChunkEncoder:
+def encoder(spec: str, limit: int = 1_000_000) -> ChunkEncoder:
     """One encoder for each tokenizer in a worker process, kept between tasks."""
-    return ChunkEncoder(spec)
+    return ChunkEncoder(spec, limit)

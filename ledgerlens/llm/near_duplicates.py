@@ -20,7 +20,7 @@ class WordHashes(dict):
     """64-bit hashes of words, each computed once."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -101,7 +101,7 @@ def pack(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer: str = "w
     spec = read_tokenizer(tokenizer, folder)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(spec)
+        encode = encoder(spec, 200_000)
         vocabulary = encode.tokenizer.get_vocab()
         sentence_ends = np.zeros(max(vocabulary.values()) + 1, bool)
         sentence_ends[[i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
