@@ -66,7 +66,7 @@ class ChunkEncoder:
         heads = self.whole([p.pop(0) for p in pieces])
         if len(self.known) > self.limit:
             self.known.clear()
-        fresh = list(set().union(*pieces) - self.known.keys())
+        fresh = list(set().union(*pieces).difference(self.known))
         self.known.update((c, ids) for c in fresh if (ids := self.simple(c)) is not None)
         rest = [c for c in fresh if c not in self.known]
         self.known.update(zip(rest, self.whole([" " + c for c in rest])))
