@@ -17,13 +17,12 @@ def read_feed(
 ) -> DataFrame:
     """A Parquet landing folder as a stream with a declared schema.  Each new file is
     picked up once (progress lives in the query's checkpoint); ``file_glob`` selects one
-    feed's files when several share a folder."""
+    feed when several share a folder, be it files or folders of files."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Spark takes a path without a pattern for a folder; braces make a pattern of any name.
+    return reader.parquet(f"{folder}/{{{file_glob}}}" if file_glob else folder)
 
 
 def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:

@@ -156,3 +156,21 @@ def test_an_update_rewrites_only_the_parts_it_touches(spark):
     assert all(sorted((f, os.stat(f"{before[p]}/{f}").st_mtime_ns) for f in os.listdir(before[p])) == stamps[p] for p in kept)
     upsert_latest(table, one.limit(0), "at")
     assert table.read().count() == 201
+
+
+def _in_folders(spark, data_dir, names):
+    """A data folder whose tables are folders of several files each."""
+    root = tempfile.mkdtemp(prefix="folders-")
+    for name in names:
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_panel_refresh_reads_tables_that_are_folders(spark, sf0001):
+    from ledgerlens.plans import streams
+
+    tables = ["firm_statements", "eps_estimates", "aaer_cases", "aaer_reasons", "aaer_name_links"]
+    got = streams.panel_stream_refresh(spark, _in_folders(spark, sf0001, tables))
+    expected = streams.panel_stream_refresh(spark, sf0001)
+    assert got.count() > 0
+    _same_means(got, expected, inputs.PANEL_SHOWN, "eps_avg_ibes")
