@@ -174,3 +174,13 @@ def test_panel_refresh_reads_tables_that_are_folders(spark, sf0001):
     expected = streams.panel_stream_refresh(spark, sf0001)
     assert got.count() > 0
     _same_means(got, expected, inputs.PANEL_SHOWN, "eps_avg_ibes")
+
+
+def test_current_statements_and_estimates_read_tables_that_are_folders(spark, sf0001):
+    from ledgerlens.plans import streams
+
+    folders = _in_folders(spark, sf0001, ["firm_statements", "eps_estimates"])
+    got, expected = (streams.statements_stream_dedup(spark, d) for d in (folders, sf0001))
+    assert got.count() > 0
+    assert _rows(got, inputs.STATEMENT_SHOWN) == _rows(expected, inputs.STATEMENT_SHOWN)
+    assert streams.late_estimates_audit(spark, folders).agg(F.sum("rows")).first()[0] == inputs.estimates(spark, sf0001).count()
