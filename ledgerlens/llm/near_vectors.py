@@ -120,40 +120,56 @@ def shard_links(members: pd.DataFrame, least: float, degree: int) -> pd.DataFram
     return pd.concat([counts[counts["n"] > 0], pd.DataFrame({"a": ids[joined[:, 0]], "b": ids[joined[:, 1]], "n": 0})]).astype({"b": "int64"})
 
 
-def cut_shards(vectors: DataFrame, limit: int, fan: int, margin: float, folder: str) -> DataFrame:
-    """``vectors`` once for each ``shard`` that they are in.
-
-    Shards above ``limit`` are cut around ``fan`` of their vectors, and what lies nearly as
-    near to another as to the nearest goes there too.  Shards that no longer shrink, such
-    as many near copies, stay as they are."""
-    spark, k = vectors.sparkSession, 0
-    vectors = vectors.withColumn("shard", F.xxhash64("label")).withColumn("before", F.lit(1 << 62))
-    settled = None
-
-    @F.pandas_udf("array<int>")
-    def nearest(embedding: pd.Series, pivots: pd.Series) -> pd.Series:
-        out = []
-        for v, p in zip(embedding, pivots):
-            p = unit_rows(p)
-            alike = p @ (np.asarray(v, np.float64) / np.linalg.norm(np.asarray(v, np.float64)))
-            out.append(np.flatnonzero(alike >= alike.max() - margin).astype(np.int32))
+def choose_pivots(vectors: DataFrame, limit: int, fan: int, overlap: float) -> dict[int, np.ndarray]:
+    """For each label above ``limit``, vectors to cut it around: ``fan`` for every ``limit`` of
+    its vectors and 1,024 at most, which is all that the driver sees.
+
+    One of several near copies is enough.  A label whose vectors would go to more shards than
+    a comparison of blocks copies them to is left whole."""
+    sizes = vectors.groupBy("label").agg(F.count("*").alias("size")).filter(F.col("size") > limit)
+    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    wanted = F.least(F.col("size") * fan / limit, F.lit(1024))
+    sample = vectors.join(F.broadcast(sizes), "label").filter(chance < wanted / F.col("size")).select("id", "label", "size", "embedding").toPandas()
+    chosen = {}
+    for label, some in sample.sort_values("id").groupby("label"):
+        units = unit_rows(some["embedding"])
+        kept = []
+        for i, row in enumerate(units @ units.T):
+            if not kept or row[kept].max() < 0.92:
+                kept.append(i)
+        pivots = units[kept]
+        places = sum(len(shards_of(pivots[i : i + 1], np.delete(pivots, i, axis=0), overlap)[0]) for i in range(min(len(pivots), 64))) if len(pivots) > 1 else 0
+        if len(pivots) > 1 and places / min(len(pivots), 64) < 2 * some["size"].iat[0] / limit:
+            chosen[int(label)] = pivots
+    return chosen
+
+
+def shards_of(units: np.ndarray, pivots: np.ndarray, overlap: float) -> list[np.ndarray]:
+    """The pivots whose shards each vector belongs to: the nearest, and those to whose side it
+    has at most ``overlap`` to go."""
+    alike, between = units @ pivots.T, np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 1e-12))
+    nearest = alike.argmax(axis=1)
+    far = (alike.max(axis=1)[:, None] - alike) / between[nearest]
+    far[np.arange(len(units)), nearest] = 0
+    return [np.flatnonzero(row <= overlap) for row in far]
+
+
+def in_shards(vectors: DataFrame, pivots: dict[int, np.ndarray], overlap: float) -> DataFrame:
+    """``vectors`` with the ``shards`` that each is in; a label without ``pivots`` is one shard."""
+    @F.pandas_udf("array<long>")
+    def places(label: pd.Series, embedding: pd.Series) -> pd.Series:
+        out = [None] * len(label)
+        for own, at in label.groupby(label).indices.items():
+            for i, some in zip(at, shards_of(unit_rows(embedding.iloc[at]), pivots[own], overlap)):
+                out[i] = some
         return pd.Series(out)
 
-    while True:
-        vectors.write.parquet(f"{folder}/shards{k}")
-        vectors, k = spark.read.parquet(f"{folder}/shards{k}"), k + 1
-        sizes = vectors.groupBy("shard").agg(F.count("*").alias("size"), F.first("before").alias("was"))
-        large = sizes.filter((F.col("size") > limit) & (F.col("size") < 0.8 * F.col("was"))).select(F.col("shard").alias("_shard"), "size")
-        done = vectors.join(large, F.col("shard") == F.col("_shard"), "left_anti").drop("before")
-        settled = done if settled is None else settled.unionByName(done)
-        if large.isEmpty():
-            return settled
-        chance = F.pmod(F.xxhash64(F.lit(k), "id"), F.lit(1 << 30)) / float(1 << 30)
-        cut = vectors.join(large, F.col("shard") == F.col("_shard"))
-        pivots = cut.filter(chance < 4 * fan / F.col("size")).groupBy("_shard") \
-            .agg(F.slice(F.sort_array(F.collect_list(F.struct(F.xxhash64("id").alias("h"), "embedding"))), 1, fan)["embedding"].alias("pivots"))
-        parts = cut.join(pivots.withColumnRenamed("_shard", "_p"), F.col("shard") == F.col("_p")).withColumn("part", F.explode(nearest("embedding", "pivots")))
-        vectors = parts.select("id", "label", "embedding", "copies", F.xxhash64("shard", "part").alias("shard"), F.col("size").alias("before"))
+    whole = vectors.withColumn("shards", F.array("label"))
+    if not pivots:
+        return whole
+    cut = F.col("label").isin(list(pivots))
+    parts = vectors.filter(cut).withColumn("_places", places("label", "embedding"))
+    return whole.filter(~cut).unionByName(parts.withColumn("shards", F.transform("_places", lambda k: F.xxhash64("label", k))).drop("_places"))
 
 
 def audit_recall(vectors: DataFrame, counts: DataFrame, least: float, sample: int) -> float:
@@ -177,46 +193,55 @@ def audit_recall(vectors: DataFrame, counts: DataFrame, least: float, sample: in
     return row["n"] / row["true"] if row["true"] else 1.0
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.98, limit: int = 8192, fan: int = 16, degree: int = 16,
+def near_vectors(vectors: DataFrame, least: float = 0.98, limit: int = 8192, fan: int = 8, degree: int = 16,
                  recall: float = 0.99, audited: int = 500) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding,
     label).
 
     Vectors of one label are linked if their cosine is ``least`` or more; every link found
-    is checked in double precision.  Equal vectors are searched once.  If an audit of some
-    vectors against all others finds less than ``recall`` of their links, shards overlap more
-    and the search runs again.
+    is checked in double precision.  Equal vectors are searched once.  Labels above ``limit``
+    are cut into shards that overlap.  If an audit of some vectors against all others finds less
+    than ``recall`` of their links, shards overlap more and the search runs again; once they
+    overlap by half the distance of linked vectors, any two of these share a shard.
 
     Vectors that are null, of length zero or with null or non-finite components, and those
     without a label, are linked with nothing.  Rows without a vec_id belong to the component
     of an equal vector and are not kept."""
     spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "near_vectors")
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("label"), F.col("embedding").cast("array<double>").alias("embedding"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    rows = rows.withColumn("key", F.when(usable, F.concat_ws(":", F.size("embedding"), F.sha2(F.concat_ws(",", "label", F.col("embedding").cast("array<string>")), 256))))
-    rows.write.parquet(f"{folder}/rows")
+    exact = F.col("embedding").cast("array<double>")
+    finite = F.forall(exact, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists(exact, lambda x: x != 0), F.lit(False))
+    digest = F.struct(*[F.xxhash64(F.lit(k), "label", F.size("embedding"), exact).alias(f"h{k}") for k in range(2)])
+    vectors = vectors.select(F.col("vec_id").cast("long"), "label", "embedding").withColumn("key", F.when(usable, digest))
+    vectors.select("vec_id", "key").write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
     first = rows.filter("key is not null").groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).filter("id is not null")
-    distinct = rows.join(first.withColumnRenamed("key", "_key"), (F.col("key") == F.col("_key")) & (F.col("vec_id") == F.col("id"))) \
-        .select("id", F.struct("label", F.size("embedding")).alias("label"), "embedding", "copies").dropDuplicates(["id"])
-    distinct = distinct.withColumn("label", F.xxhash64("label"))
-    distinct.write.parquet(f"{folder}/distinct")
+    # Few vectors have copies, so that this table is small and the vectors need no shuffle.
+    first.filter("copies > 1").withColumnRenamed("key", "_key").write.parquet(f"{folder}/copied")
+    copied = spark.read.parquet(f"{folder}/copied")
+    found = vectors.filter("key is not null and vec_id is not null").join(copied, F.col("key") == F.col("_key"), "left")
+    columns = [F.xxhash64("label", F.size("embedding")).alias("label"), "embedding", F.coalesce("copies", F.lit(1)).alias("copies")]
+    single = found.filter("_key is null").select(F.col("vec_id").alias("id"), *columns)
+    several = found.filter("vec_id = id").select("id", *columns).dropDuplicates(["id"])
+    single.unionByName(several).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    margin, tries = 0.15, 0
+    widest = np.sqrt(2 - 2 * least) / 2 * (1 + 1e-9)
+    overlap, tries = 0.35 * widest, 0
     while True:
-        shards = cut_shards(distinct, limit, fan, margin, f"{folder}/{tries}")
-        parts = shards.groupBy("shard").agg(F.when(F.count("*") <= limit, 1).otherwise(F.ceil(2 * F.count("*") / limit)).cast("long").alias("parts"))
-        several = shards.groupBy("id").agg(F.collect_set("shard").alias("shards")).filter(F.size("shards") > 1)
-        paired = in_block_pairs(shards.join(parts, "shard").join(several, "id", "left"), "shard", "parts")
+        placed = in_shards(distinct, choose_pivots(distinct, limit, fan, overlap), overlap)
+        sizes = placed.select(F.explode("shards").alias("_shard")).groupBy("_shard").agg(F.count("*").alias("size")).filter(F.col("size") > limit)
+        sizes.select("_shard", F.ceil(2 * F.col("size") / limit).cast("long").alias("parts")).write.parquet(f"{folder}/{tries}/large")
+        large = spark.read.parquet(f"{folder}/{tries}/large")
+        members = placed.withColumn("shard", F.explode("shards")).join(large, F.col("shard") == F.col("_shard"), "left").drop("_shard", "label")
+        paired = in_block_pairs(members.withColumn("parts", F.coalesce("parts", F.lit(1))), "shard", "parts")
         over_groups(paired, ["shard", "left", "right"], lambda group: shard_links(group, least, degree), "a long, b long, n long") \
             .write.parquet(f"{folder}/{tries}/links")
         links = spark.read.parquet(f"{folder}/{tries}/links")
         counts = links.filter("b = -1").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
-        if margin >= 2 or audit_recall(distinct, counts, least, audited) >= recall:
+        if overlap >= widest or audit_recall(distinct, counts, least, audited) >= recall:
             break
-        margin, tries = 2 * margin, tries + 1
+        overlap, tries = min(2 * overlap, widest), tries + 1
     components = connected_components(links.filter("b <> -1").select("a", "b"))
     known = first.join(counts.withColumnRenamed("id", "_i"), F.col("id") == F.col("_i"), "left").join(components.withColumnRenamed("id", "_c"), F.col("id") == F.col("_c"), "left") \
         .select(F.col("key").alias("_key"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("_component"))

@@ -13,7 +13,7 @@ import pytest
 from ledgerlens.llm.byte_classifier import score_quality, train_network
 from ledgerlens.llm.mixing import mix, write_order
 from ledgerlens.llm.near_duplicates import near_duplicates
-from ledgerlens.llm.near_vectors import near_vectors
+from ledgerlens.llm.near_vectors import near_vectors, shards_of
 from ledgerlens.llm.repeated_passages import repeated_passages
 from ledgerlens.llm.rules import apply_quality_rules, chance_of_at_most, count_text
 from ledgerlens.llm.secret_scan import scan_secrets
@@ -211,3 +211,16 @@ def test_links_across_many_shards_are_counted_once(spark):
     vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int").repartition(3)
     got = {r.vec_id: r.n_links for r in near_vectors(vectors, limit=60, fan=6, recall=1.0, audited=900).collect()}
     assert got == {i: int(row.sum()) - 1 for i, row in enumerate(near)}
+
+
+def test_linked_vectors_share_a_shard_and_few_shards_hold_a_vector():
+    rng = np.random.default_rng(2)
+    units = rng.normal(size=(4000, 64))
+    units[2000:] = units[:2000] + rng.normal(size=(2000, 64)) * 0.19
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    pivots, half = units[:2000:100], np.sqrt(2 - 2 * 0.98) / 2
+    close = np.flatnonzero(np.einsum("ij,ij->i", units[:2000], units[2000:]) >= 0.98)
+    assert len(close) > 500
+    widest = shards_of(units, pivots, half * (1 + 1e-9))
+    assert all(np.intersect1d(widest[i], widest[i + 2000]).size for i in close)
+    assert np.mean([len(s) for s in shards_of(units, pivots, 0.35 * half)]) < 3.5
