@@ -138,10 +138,13 @@ def pca_variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
-    """L1-normalised item vectors split into two k-means clusters (seed 0)."""
+    """L1-normalised item vectors split into two k-means clusters (seed 0).
+
+    Only the vectors are dealt out for the fit; the rows get their cluster where they are."""
     feats = feature_columns(rows, ("rea",))
     normed = l1_normalize(rows.withColumn("_items", item_array(feats)), "_items", "norm").drop("_items")
-    vec = training_layout(normed.withColumn("features", array_to_vector("norm")))
+    vectors = array_to_vector("norm").alias("features")
+    vec = training_layout(normed.select(vectors))
     if vec.limit(1).count() == 0:
         vec.unpersist()
         return normed.withColumn("cluster", F.lit(None).cast("int"))
@@ -149,7 +152,7 @@ def _clustered(rows: DataFrame) -> DataFrame:
         model = fit_kmeans(vec, 2, 0)
     finally:
         vec.unpersist()
-    return model.transform(vec).withColumn("cluster", F.col("prediction").cast("int")).drop("prediction", "features")
+    return model.transform(normed.select("*", vectors)).withColumn("cluster", F.col("prediction").cast("int")).drop("prediction", "features")
 
 
 def kmeans_statement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,11 @@ def test_silhouette_of_many_clusters_matches_brute_force(spark):
         a, b = sums[k] / 5, min(s / 6 for c, s in enumerate(sums) if c != k)
         total += (b - a) / max(a, b)
     assert math.isclose(got, total / len(rows), rel_tol=1e-9)
+
+
+def test_clustered_rows_are_not_moved(spark, sf001):
+    rows = inputs.statements(spark, sf001).where(F.col("sic") == segments.SOFTWARE_SIC)
+    clustered = segments._clustered(rows)
+    assert "Exchange" not in clustered._jdf.queryExecution().executedPlan().toString()
+    assert clustered.count() == rows.count() > 0
+    assert {r.cluster for r in clustered.select("cluster").distinct().collect()} == {0, 1}
