@@ -151,3 +151,10 @@ def test_clustered_rows_are_not_moved(spark, sf001):
     assert "Exchange" not in clustered._jdf.queryExecution().executedPlan().toString()
     assert clustered.count() == rows.count() > 0
     assert {r.cluster for r in clustered.select("cluster").distinct().collect()} == {0, 1}
+
+
+def test_mapped_clusters_are_not_moved(spark, sf001):
+    rows = inputs.statements(spark, sf001).where(F.col("sic") == segments.SOFTWARE_SIC)
+    mapped = segments._projected(segments._clustered(rows))
+    assert "Exchange" not in mapped._jdf.queryExecution().executedPlan().toString()
+    assert mapped.where("pc1 is null or pc2 is null or cluster is null").count() == 0
