@@ -51,12 +51,13 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-6) -> No
     got_rows = spark_df.collect()
     got_names = spark_df.columns
     assert got_names == names, f"columns differ: {got_names} vs {names}"
-    got = sorted((tuple(_norm(v) for v in r) for r in got_rows), key=_key)
-    exp = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    got = sorted(((tuple(_norm(v) for v in r), r) for r in got_rows), key=lambda row: _key(row[0]))
+    exp = sorted(((tuple(_norm(v) for v in r), r) for r in expected), key=lambda row: _key(row[0]))
     assert len(got) == len(exp), f"row counts differ: {len(got)} vs {len(exp)}"
-    for g, e in zip(got, exp):
-        for a, b in zip(g, e):
+    for (g, got_raw), (e, exp_raw) in zip(got, exp):
+        for a, b, x, y in zip(g, e, got_raw, exp_raw):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), f"{g} != {e}"
+                # Unrounded, as rounding can part two values that differ in their last bit.
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), f"{g} != {e}"
             else:
                 assert a == b, f"{g} != {e}"
