@@ -22,8 +22,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 
 # Rows per partition of a persisted training set: iterative fits run one job per
-# iteration, and each job pays a fixed cost per partition.
-ROWS_PER_TRAINING_PARTITION = 200_000
+# iteration, and each job pays a fixed cost per partition.  At some 135 items a row, a
+# task reads about 20 MB, however large the set.
+ROWS_PER_TRAINING_PARTITION = 20_000
 
 
 def training_layout(df: DataFrame, partitions: int | None = None, features: str = "features") -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.evaluate import area_under_roc, silhouette
 from ledgerlens.operators.features import item_array
+from ledgerlens.operators.models import training_layout
 from ledgerlens.plans import inputs, modelling, segments
 
 
@@ -158,3 +160,14 @@ def test_mapped_clusters_are_not_moved(spark, sf001):
     mapped = segments._projected(segments._clustered(rows))
     assert "Exchange" not in mapped._jdf.queryExecution().executedPlan().toString()
     assert mapped.where("pc1 is null or pc2 is null or cluster is null").count() == 0
+
+
+def test_no_task_holds_a_large_share_of_a_training_set(spark):
+    rows = spark.range(60_000).select(array_to_vector(F.array(F.col("id").cast("double"))).alias("features"))
+    laid = training_layout(rows)
+    try:
+        sizes = [r["count"] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        laid.unpersist()
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 25_000
