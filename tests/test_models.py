@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.evaluate import area_under_roc, silhouette
 from ledgerlens.operators.features import item_array
-from ledgerlens.operators.models import training_layout
+from ledgerlens.operators.models import fit_forest, training_layout
 from ledgerlens.plans import inputs, modelling, segments
 
 
@@ -171,3 +172,14 @@ def test_no_task_holds_a_large_share_of_a_training_set(spark):
         laid.unpersist()
     assert sum(sizes) == 60_000
     assert max(sizes) < 25_000
+
+
+def test_forests_keep_the_node_of_each_row_and_their_trees(spark):
+    x = F.array(*[F.rand(i) for i in range(4)])
+    rows = spark.range(400).select(array_to_vector(x).alias("features"), (F.rand(1) > 0.5).cast("double").alias("label")).persist()
+    plain = RandomForestClassifier(numTrees=5, maxDepth=8, seed=42).fit(rows)
+    kept = fit_forest(rows, 5, 8, 42)
+    trees = [m.toDebugString.split("\n", 1)[1] for m in (kept, plain)]
+    rows.unpersist()
+    assert kept.getCacheNodeIds()
+    assert trees[0] == trees[1]
