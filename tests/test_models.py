@@ -183,3 +183,18 @@ def test_forests_keep_the_node_of_each_row_and_their_trees(spark):
     rows.unpersist()
     assert kept.getCacheNodeIds()
     assert trees[0] == trees[1]
+
+
+def test_forest_tuning_starts_the_largest_forests_first(monkeypatch):
+    started = []
+
+    def measured(fit, candidates, train, valid):
+        started.extend(candidates)
+        return [(c, 0.5) for c in candidates]
+
+    monkeypatch.setattr(modelling, "validation_split", lambda train: (train, train))
+    monkeypatch.setattr(modelling, "fit_candidates", measured)
+    table, best = modelling.tune_forest(None)
+    assert started[0] == (200, 20) and started[-1] == (50, 4)
+    assert [c for c, _ in table] == [(n, d) for n in modelling.FOREST_TREES_GRID for d in modelling.FOREST_DEPTH_GRID]
+    assert best == (50, 4)
