@@ -17,12 +17,16 @@ def read_feed(
 ) -> DataFrame:
     """A Parquet landing folder as a stream with a declared schema.  Each new file is
     picked up once (progress lives in the query's checkpoint); ``file_glob`` selects one
-    feed when several share a folder, be it files or folders of files."""
+    feed when several share a folder, be it files or folders of files.  Columns may be kept
+    in the names of subfolders (``fyear=2001``); the stream has the columns of ``schema``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Spark takes a path without a pattern for a folder; braces make a pattern of any name.
-    return reader.parquet(f"{folder}/{{{file_glob}}}" if file_glob else folder)
+    if file_glob:
+        # Spark takes a path without a pattern for a folder; braces make a pattern of any name.
+        # Below a pattern it finds the columns in subfolder names only from a base path.
+        reader, folder = reader.option("basePath", folder), f"{folder}/{{{file_glob}}}"
+    return reader.parquet(folder).select(*schema.names)
 
 
 def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import period_year
-from ledgerlens.operators.integrate import attach_consensus, attach_enforcement
+from ledgerlens.operators.integrate import attach_consensus, attach_enforcement, build_panel
 from ledgerlens.operators.upsert import replace_rows, upsert_latest
 from ledgerlens.sources.schemas import EPS_ESTIMATES, FIRM_STATEMENTS, STATEMENT_KEY
 from ledgerlens.sources.versioned import KeyedTable
@@ -97,4 +97,7 @@ def panel_refresh_stream(
         run_batches(feed, process, f"{work_folder}/_checkpoints/panel", "panel_refresh")
     finally:
         keys.unpersist()
-    return panel_t.read()
+    panel = panel_t.read()
+    if panel is None:
+        return build_panel(spark.createDataFrame([], FIRM_STATEMENTS), enforcement, spark.createDataFrame([], EPS_ESTIMATES))
+    return panel

@@ -32,4 +32,5 @@ def current_statements_stream(
 
     stream = read_feed(spark, feed_folder, FIRM_STATEMENTS, file_glob, max_files_per_trigger)
     run_batches(stream, merge, f"{work_folder}/_checkpoints/statements", "current_statements")
-    return table.read()
+    current = table.read()
+    return spark.createDataFrame([], FIRM_STATEMENTS) if current is None else current

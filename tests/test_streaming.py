@@ -184,3 +184,29 @@ def test_current_statements_and_estimates_read_tables_that_are_folders(spark, sf
     assert got.count() > 0
     assert _rows(got, inputs.STATEMENT_SHOWN) == _rows(expected, inputs.STATEMENT_SHOWN)
     assert streams.late_estimates_audit(spark, folders).agg(F.sum("rows")).first()[0] == inputs.estimates(spark, sf0001).count()
+
+
+def test_streams_read_tables_with_columns_in_folder_names(spark, sf0001):
+    from ledgerlens.plans import streams
+
+    root = _in_folders(spark, sf0001, ["aaer_cases", "aaer_reasons", "aaer_name_links"])
+    inputs.statements(spark, sf0001).write.partitionBy("fyear").parquet(f"{root}/firm_statements.parquet")
+    # A column that the table does not declare.
+    inputs.estimates(spark, sf0001).withColumn("copy", F.col("value") > 1).write.partitionBy("copy").parquet(f"{root}/eps_estimates.parquet")
+    got, expected = (streams.statements_stream_dedup(spark, d) for d in (root, sf0001))
+    assert got.count() > 0
+    assert _rows(got, inputs.STATEMENT_SHOWN) == _rows(expected, inputs.STATEMENT_SHOWN)
+    panel, expected = (streams.panel_stream_refresh(spark, d) for d in (root, sf0001))
+    _same_means(panel, expected, inputs.PANEL_SHOWN, "eps_avg_ibes")
+
+
+def test_streams_of_empty_tables_give_empty_tables(spark, sf0001):
+    from ledgerlens.plans import streams
+
+    root = _in_folders(spark, sf0001, ["aaer_cases", "aaer_reasons", "aaer_name_links"])
+    for name, rows in (("firm_statements", inputs.statements(spark, sf0001)), ("eps_estimates", inputs.estimates(spark, sf0001))):
+        rows.limit(0).write.parquet(f"{root}/{name}.parquet")
+    for job in (streams.statements_stream_dedup, streams.panel_stream_refresh):
+        got, full = job(spark, root), job(spark, sf0001)
+        assert got.count() == 0
+        assert got.dtypes == full.dtypes
